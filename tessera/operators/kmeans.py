@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.images import euclidean_distance, nearest
 from tessera.operators.ordered import DEFAULT_ROWS_PER_PIECE, ordered_recurrence
+from tessera.session import ship_package
 from tessera.sources.model_store import model_side_fits_broadcast
 
 K = 10
@@ -161,6 +162,7 @@ def batch_update(
     and count once.  Returns cluster, centroid, n_assigned for every start
     cluster; a cluster with no rows keeps its centroid.
     """
+    ship_package(assigned.sparkSession)
     narrow = assigned.select(F.col("cluster").cast("int").alias("cluster"), order, vector)
     if n_parts is None:
         n_parts = max(1, math.ceil(narrow.count() / rows_per_piece))

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tessera.functions.images import NUM_CLASSES, PLANE, argmax, dot
 from tessera.operators.learners import LinearModels, Setting
 from tessera.operators.ordered import DEFAULT_ROWS_PER_PIECE, ordered_recurrence
+from tessera.session import ship_package
 from tessera.sources.model_store import model_side_fits_broadcast
 from tessera.sources.tables import PARAMS
 
@@ -211,6 +212,7 @@ def fit(
     Returns (model, class, w, b, t).  Within a shard rows are visited in
     ``id_col`` order every pass.
     """
+    ship_package(rows.sparkSession)
     names = list(settings)
     sharded = rows.select(
         F.pmod(F.xxhash64(id_col), F.lit(n_shards)).cast("int").alias("shard"), id_col, features, "label"

@@ -111,7 +111,7 @@ def message_counts(messages: DataFrame) -> DataFrame:
             F.size(
                 F.filter(items, lambda it: it["reason"].isNotNull() & it["pos"].isNotNull())
             ).alias("n_rejected_records"),
-            F.exists(items, lambda it: it["reason"] == F.lit("bad_json")).alias(
+            F.exists(items, lambda it: F.coalesce(it["reason"] == F.lit("bad_json"), F.lit(False))).alias(
                 "rejected_whole"
             ),
         )

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tessera.functions.images import NUM_CLASSES, PLANE, argmax, dot
 from tessera.operators.learners import LinearModels, Setting
 from tessera.operators.ordered import DEFAULT_ROWS_PER_PIECE, ordered_recurrence
-from tessera.session import ship_package
+from tessera.session import ship_package, spread_groups
 from tessera.sources.model_store import model_side_fits_broadcast
 from tessera.sources.tables import PARAMS
 
@@ -223,7 +223,7 @@ def fit(
         + [T.StructField("n", T.LongType())]
     )
 
-    def train(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def train(key, pdf):
         pdf = pdf.sort_values(id_col, kind="stable")
         x = _matrix(pdf[features])
         y = pdf["label"].to_numpy()
@@ -239,7 +239,7 @@ def fit(
             frames.append(st)
         return pd.concat(frames, ignore_index=True)[out_schema.fieldNames()]
 
-    per_shard = sharded.groupBy("shard").applyInPandas(train, out_schema)
+    per_shard = spread_groups(sharded, ["shard"], n_shards).groupBy("shard").applyInPandas(train, out_schema)
     if n_shards == 1:
         return per_shard.select("model", "class", "w", "b", "t")
     w = mean_arrays(per_shard, ["model", "class"], "w", "n")

@@ -1,10 +1,14 @@
-"""Making this package importable by the Python workers that run grouped pandas steps.
+"""Preparing the Python workers that run grouped pandas steps.
 
 Functions handed to ``applyInPandas`` or ``mapInPandas`` are pickled by
 reference to their module, so every executor must be able to import
 ``tessera``.  On a cluster that is usually arranged with ``--py-files``; when
 it is not, the package is zipped once per process and added with
 ``SparkContext.addPyFile``, which Spark copies to every executor.
+
+Each Spark task owns one core, so NumPy's BLAS is limited to one thread per
+Python worker (unless the session already says otherwise); otherwise every
+worker starts a thread per core and they fight over the machine.
 """
 
 from __future__ import annotations
@@ -44,6 +48,19 @@ def ship_package(spark: SparkSession) -> None:
     with _lock:
         if key in _shipped:
             return
+        for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+            sc.environment.setdefault(var, "1")
         if sc.getConf().get("spark.tessera.shipped", "false") != "true":
             sc.addPyFile(_package_zip())
         _shipped.add(key)
+
+
+def spread_groups(df, key_cols: list[str], n_groups: int):
+    """Give each of a few heavy groups its own partition before a grouped pandas step.
+
+    Adaptive execution merges small shuffle partitions, which would run a handful
+    of expensive groups one after another in a single task.  A range partitioning
+    on the group keys with one partition per group keeps them parallel, and the
+    grouped step reuses it without another shuffle.
+    """
+    return df.repartitionByRange(max(1, n_groups), *key_cols)

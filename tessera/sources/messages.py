@@ -100,7 +100,7 @@ def split_label(records: DataFrame) -> DataFrame:
     ).drop("values")
 
 
-def message_counts(messages: DataFrame) -> DataFrame:
+def message_counts(messages: DataFrame, width: int = RECORD_WIDTH) -> DataFrame:
     """Per message: valid and rejected record counts and whether it was rejected whole.
 
     Counted inside the message row with higher-order functions, so no explode.
@@ -116,6 +116,6 @@ def message_counts(messages: DataFrame) -> DataFrame:
             ),
         )
 
-    return messages.select("*", bind(message_items("value"), count).alias("c")).select(
+    return messages.select("*", bind(message_items("value", width=width), count).alias("c")).select(
         *messages.columns, "c.*"
     )

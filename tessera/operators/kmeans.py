@@ -5,7 +5,7 @@ alpha: the nearest centroid moves by ``c <- c + alpha (x - c)``.  The first k
 rows ever seen become the centroids and move nothing.
 
 * ``seed`` is a distributed top-k on the order column.
-* ``assign`` scores rows against a broadcast centroid array (model-sized).
+* ``assign`` scores Arrow batches of rows against broadcast centroids (model-sized).
 * ``batch_update`` moves the centroids with a batch assigned against the
   batch-start centroids.  Unrolled, n rows reaching centroid c give
   ``(1-a)^n c + sum_r a (1-a)^(n-r) x_r``.  The sum is folded per
@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.images import euclidean_distance, nearest
+from tessera.functions import vectorized as vec
+from tessera.functions.images import euclidean_distance
 from tessera.operators.ordered import DEFAULT_ROWS_PER_PIECE, ordered_recurrence
 from tessera.session import ship_package
 from tessera.sources.model_store import model_side_fits_broadcast
@@ -54,36 +55,41 @@ def centroid_model(seeds: DataFrame, vector: str = "pixels") -> DataFrame:
     )
 
 
-def _with_model(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Attach the one-row centroid model to every row as a scalar subquery.
-
-    The model is computed once and shared with every task; its size is checked
-    first, since it is copied to each executor.
-    """
-    k_rows, width = model.select(
-        F.size("centroids"), F.coalesce(F.size(F.element_at("centroids", 1)), F.lit(0))
+def collect_centroids(model: DataFrame) -> np.ndarray | None:
+    """The model's centroids as a (k x width) array, after checking their size."""
+    shape = model.select(
+        F.size("centroids").alias("k"), F.size(F.element_at("centroids", 1)).alias("d")
     ).first()
-    if not model_side_fits_broadcast(k_rows, width):
+    if shape is None or not shape["k"]:
+        return None
+    if not model_side_fits_broadcast(shape["k"], shape["d"]):
         raise ValueError(
-            f"a {k_rows} x {width} centroid model is too large to share with every task; "
+            f"a {shape['k']} x {shape['d']} centroid model is too large to broadcast; "
             "assign with assign_exploded instead"
         )
-    return rows.withColumn("centroids", model.select("centroids").scalar())
+    return np.asarray(model.select("centroids").first()[0], dtype=np.float64)
 
 
 def assign(rows: DataFrame, model: DataFrame, vector: str = "pixels") -> DataFrame:
-    """Add ``cluster``: index of the nearest centroid, the lowest on ties."""
-    joined = _with_model(rows, model.select("centroids"))
-    return joined.withColumn("cluster", nearest(vector, "centroids")).drop("centroids")
+    """Add ``cluster``: index of the nearest centroid, the lowest on ties.
+
+    Rows are scored in Arrow batches against the broadcast centroids.  With no
+    centroids there is nothing to assign to, and no row is returned.
+    """
+    cents = collect_centroids(model)
+    if cents is None:
+        return rows.withColumn("cluster", F.lit(None).cast("int")).limit(0)
+    fn = vec.nearest_centroid(rows.sparkSession, cents)
+    return rows.withColumn("cluster", fn(F.col(vector)))
 
 
 def distances(rows: DataFrame, model: DataFrame, vector: str = "pixels") -> DataFrame:
-    """One row per input row and centroid, with the Euclidean ``distance``."""
-    joined = _with_model(rows, model.select("centroids"))
-    d = F.transform("centroids", lambda c, i: F.struct(i.alias("cluster"), euclidean_distance(vector, c).alias("distance")))
-    return joined.select("*", F.explode(d).alias("_d")).select(
-        *[c for c in rows.columns], F.col("_d.cluster").cast("int").alias("cluster"), "_d.distance"
-    )
+    """Add ``distances``: the Euclidean distance to every centroid, in cluster order."""
+    cents = collect_centroids(model)
+    if cents is None:
+        return rows.withColumn("distances", F.lit(None).cast("array<double>")).limit(0)
+    fn = vec.centroid_distances(rows.sparkSession, cents)
+    return rows.withColumn("distances", fn(F.col(vector)))
 
 
 def assign_exploded(rows: DataFrame, centroid_rows: DataFrame, id_col: str, vector: str = "pixels") -> DataFrame:

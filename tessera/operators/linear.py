@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.images import NUM_CLASSES, PLANE, argmax, dot
+from tessera.functions import vectorized as vec
+from tessera.functions.images import NUM_CLASSES, PLANE
 from tessera.operators.learners import LinearModels, Setting
 from tessera.operators.ordered import DEFAULT_ROWS_PER_PIECE, ordered_recurrence
 from tessera.session import ship_package, spread_groups
@@ -70,22 +71,32 @@ def predict(rows: DataFrame, models: DataFrame, features: str = "features") -> D
     """One row per input row and model: adds model, version and ``prediction``.
 
     ``models`` has one row per (model, version) with ``ws`` = array of
-    struct(class, w, b) in class order.
+    struct(class, w, b) in class order.  The weights are collected once (their
+    size is checked), broadcast, and each Arrow batch of rows is scored against
+    all models with one matrix product; the prediction is the first class with
+    the top score.
     """
-    info = models.select("model", F.size("ws").alias("k"), F.size(F.element_at("ws", 1)["w"]).alias("d")).collect()
-    total = sum(r["k"] * r["d"] for r in info)
+    shape = models.select(F.size("ws").alias("k"), F.size(F.element_at("ws", 1)["w"]).alias("d")).collect()
+    total = sum((r["k"] or 0) * (r["d"] or 0) for r in shape)
     if not model_side_fits_broadcast(total, 1):
         raise ValueError(f"{total} weights are too many to broadcast; score with predict_exploded")
-    names = [r["model"] for r in info]
-    if not names:
-        return rows.select("*", F.lit(None).cast("string").alias("model"),
-                           F.lit(None).cast("int").alias("version"),
-                           F.lit(None).cast("int").alias("prediction")).limit(0)
-    paired = rows.withColumn("model", F.explode(F.array(*[F.lit(n) for n in names])))
-    joined = paired.join(F.broadcast(models.select("model", "version", "ws")), "model")
-    x = F.col(features)
-    scores = F.transform("ws", lambda c: dot(c["w"], x) + c["b"])
-    return joined.withColumn("prediction", argmax(scores)).drop("ws")
+    loaded = models.select("model", "version", "ws").collect()
+    if not loaded:
+        return rows.select(
+            "*",
+            F.lit(None).cast("string").alias("model"),
+            F.lit(None).cast("int").alias("version"),
+            F.lit(None).cast("int").alias("prediction"),
+        ).limit(0)
+    w = np.stack([np.stack([np.asarray(c["w"], dtype=np.float64) for c in r["ws"]]) for r in loaded])
+    b = np.stack([np.asarray([c["b"] for c in r["ws"]], dtype=np.float64) for r in loaded])
+    fn = vec.linear_predictions(rows.sparkSession, w, b)
+    names = F.array(*[F.lit(r["model"]) for r in loaded])
+    versions = F.array(*[F.lit(r["version"]).cast("int") for r in loaded])
+    zipped = F.arrays_zip(names.alias("model"), versions.alias("version"), fn(F.col(features)).alias("prediction"))
+    return rows.select("*", F.explode(zipped).alias("_p")).select(
+        *rows.columns, "_p.model", "_p.version", "_p.prediction"
+    )
 
 
 def predict_exploded(rows: DataFrame, weight_rows: DataFrame, id_cols: list[str], features: str = "features") -> DataFrame:

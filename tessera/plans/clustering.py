@@ -48,13 +48,9 @@ def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 def centroid_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance from every usable image to every stored centroid."""
     rows = usable(images(spark, tables_dir)).select("image_id", "pixels")
-    model = stored_kmeans(spark, tables_dir)
-    per_image = kmeans._with_model(rows, model.select("centroids")).select(
-        "image_id",
-        F.transform("centroids", lambda c: kmeans.euclidean_distance("pixels", c)).alias("d"),
-    )
+    per_image = kmeans.distances(rows, stored_kmeans(spark, tables_dir)).select("image_id", "distances")
     return one_per_id(per_image).select(
-        "image_id", F.posexplode("d").alias("cluster", "distance")
+        "image_id", F.posexplode("distances").alias("cluster", "distance")
     ).select("image_id", F.col("cluster").cast("int"), "distance")
 
 

@@ -1,7 +1,9 @@
 """Per-image column expressions: validation, greyscale, scaling, z-scores, distances.
 
-All of these are built-in higher-order functions, so they run inside the JVM on
-each row with no Python and no shuffle.  Statistics are always *within one image*.
+All of these are built-in Spark functions, so they run inside the JVM on each
+row with no Python and no shuffle.  Checks (width, nulls, finiteness, flatness)
+use native array functions, which are compiled; arithmetic over elements uses
+higher-order functions.  Statistics are always *within one image*.
 
 One rule is followed throughout: a value computed from an array (a sum, a mean, a
 derived array) is bound to a lambda variable before another lambda uses it.
@@ -36,17 +38,20 @@ def array_sum(a: Column) -> Column:
 
 
 def has_nulls(a: Column) -> Column:
-    return F.exists(a, lambda v: v.isNull())
+    return F.size(F.array_compact(a)) < F.size(a)
 
 
 def all_finite(a: Column) -> Column:
-    """True when no element is null, NaN or infinite."""
-    return F.forall(
-        a,
-        lambda v: v.isNotNull()
-        & ~F.isnan(v)
-        & (v != F.lit(float("inf")))
-        & (v != F.lit(float("-inf"))),
+    """True when no element is null, NaN or infinite.
+
+    Built from native array functions (no lambda): ``array_max`` ranks NaN
+    above every number, so ``max < inf`` rules out NaN and +inf, ``min > -inf``
+    rules out -inf, and ``array_compact`` drops nulls.
+    """
+    inf = F.lit(float("inf"))
+    return (
+        (F.size(F.array_compact(a)) == F.size(a))
+        & ((F.size(a) == 0) | ((F.array_max(a) < inf) & (F.array_min(a) > -inf)))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.images import preprocess
 from tessera.sources import messages as wire
+from tessera.session import spread_small_scan
 from tessera.sources.tables import read_table
 from tessera.workspace import new_run_dir
 
@@ -14,7 +15,7 @@ WINDOW = "5 seconds"
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "image_messages")
+    return spread_small_scan(read_table(spark, tables_dir, "image_messages"), "msg_id")
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.images import norm_split, not_flat, preprocess, valid_label, valid_pixels
+from tessera.session import spread_small_scan
 from tessera.sources.tables import read_table
 
 
 def images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "labelled_images")
+    return spread_small_scan(read_table(spark, tables_dir, "labelled_images"), "image_id")
 
 
 def usable(df: DataFrame) -> DataFrame:

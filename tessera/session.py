@@ -64,3 +64,18 @@ def spread_groups(df, key_cols: list[str], n_groups: int):
     grouped step reuses it without another shuffle.
     """
     return df.repartitionByRange(max(1, n_groups), *key_cols)
+
+
+def spread_small_scan(df, key: str):
+    """Hash-partition a scan on ``key`` when it yields fewer tasks than the cluster has cores.
+
+    A table stored as one large row group is read by one task, and the
+    per-row work after it (decoding, features, scoring) would run on one core.
+    Large tables already scan in many parallel splits and are left alone.
+    Partitioning on the row key also places copies of a row together, so a
+    later drop of copies on that key needs no further shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df

@@ -17,8 +17,9 @@ messages and explicit output folders, for use with other sources and triggers.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +51,25 @@ def message_source(
     return stream if channel is None else stream.filter(F.col("channel") == channel)
 
 
+def socket_source(spark: SparkSession, host: str, port: int, channel: str | None = None) -> DataFrame:
+    """Message lines from a TCP socket, stamped on arrival.
+
+    A socket delivers bare lines and cannot replay them, so this suits
+    interactive feeds only; a file or log source gives restartable streams.
+    """
+    lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    stream = lines.select(
+        F.xxhash64("value", F.current_timestamp()).alias("msg_id"),
+        F.lit(channel).cast("string").alias("channel"),
+        F.lit(None).cast("string").alias("producer"),
+        F.lit(None).cast("long").alias("batch_no"),
+        F.current_timestamp().alias("sent_at"),
+        F.current_timestamp().alias("received_at"),
+        F.col("value"),
+    )
+    return stream
+
+
 def folder_source(
     spark: SparkSession, folder: str, channel: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -61,16 +81,41 @@ def folder_source(
     return stream if channel is None else stream.filter(F.col("channel") == channel)
 
 
-def _run(writer, available_now: bool = True, timeout: float | None = None) -> None:
-    """Start a stream; with ``available_now`` process what is there and stop."""
-    if available_now:
+@dataclass(frozen=True)
+class Trigger:
+    """How a stream runs.
+
+    ``available_now`` processes everything already there and stops; otherwise
+    micro-batches are cut every ``interval`` until ``timeout`` seconds pass (or
+    forever).  ``first_message_only`` keeps only the earliest message of each
+    micro-batch and drops the rest, as a single-message-per-trigger consumer does.
+    """
+
+    available_now: bool = True
+    interval: str = TRIGGER_INTERVAL
+    timeout: float | None = None
+    first_message_only: bool = False
+
+
+AVAILABLE_NOW = Trigger()
+
+
+def every_five_seconds(timeout: float | None = None, first_message_only: bool = False) -> Trigger:
+    return Trigger(available_now=False, timeout=timeout, first_message_only=first_message_only)
+
+
+def _run(writer, trigger: Trigger = AVAILABLE_NOW) -> None:
+    """Start a stream and wait for it as ``trigger`` says."""
+    if trigger.available_now:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=TRIGGER_INTERVAL)
+        writer = writer.trigger(processingTime=trigger.interval)
     query = writer.start()
-    query.awaitTermination(timeout) if timeout else query.awaitTermination()
-    if not available_now:
+    if trigger.timeout:
+        query.awaitTermination(trigger.timeout)
         query.stop()
+    else:
+        query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
 
@@ -79,10 +124,19 @@ def _batch_path(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={batch_id}"
 
 
+def _first_message(batch: DataFrame) -> DataFrame:
+    w = Window.orderBy("received_at", "msg_id")
+    return batch.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
 def _for_each_batch(
-    source: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None], available_now: bool = True
+    source: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None], trigger: Trigger = AVAILABLE_NOW
 ) -> None:
+    """Run ``fn`` on every non-empty micro-batch (persisted while it runs)."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if trigger.first_message_only:
+            batch = _first_message(batch)
         batch = batch.persist()
         try:
             if not batch.isEmpty():
@@ -90,7 +144,7 @@ def _for_each_batch(
         finally:
             batch.unpersist()
 
-    _run(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle), available_now)
+    _run(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle), trigger)
 
 
 def _read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -104,14 +158,14 @@ def _read_batches(spark: SparkSession, table: str, schema: T.StructType) -> Data
 # ---- raw landing and ingestion ----------------------------------------------------------------
 
 
-def run_message_landing(source: DataFrame, raw_dir: str, checkpoint: str, available_now: bool = True) -> None:
+def run_message_landing(source: DataFrame, raw_dir: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> None:
     """Append every message unchanged to a raw Parquet table (exactly once)."""
     _run(
         source.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", raw_dir)
         .outputMode("append"),
-        available_now,
+        trigger,
     )
 
 
@@ -149,7 +203,7 @@ def _quarantine(rejects: DataFrame, table: str, batch_id: int) -> None:
     )
 
 
-def run_ingest(source: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+def run_ingest(source: DataFrame, out_dir: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> None:
     """Decode messages into ``examples`` and ``rejects`` tables, one folder per batch."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -162,7 +216,7 @@ def run_ingest(source: DataFrame, out_dir: str, checkpoint: str, available_now:
         finally:
             items.unpersist()
 
-    _for_each_batch(source, checkpoint, ingest, available_now)
+    _for_each_batch(source, checkpoint, ingest, trigger)
 
 
 def ingest_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +271,7 @@ def run_scoring(
     metrics_out: bool = True,
     clusters_out: bool = True,
     predictions_out: bool = False,
-    available_now: bool = True,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> None:
     """Score each batch of score-channel messages with models loaded once.
 
@@ -248,7 +302,7 @@ def run_scoring(
         finally:
             examples.unpersist()
 
-    _for_each_batch(source, checkpoint, score, available_now)
+    _for_each_batch(source, checkpoint, score, trigger)
 
 
 def _score_run(spark: SparkSession, tables_dir: str, job: str, store: ModelStore | None = None, **outputs):
@@ -285,7 +339,7 @@ def stream_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_cluster_label_counts(
-    source: DataFrame, centroids: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
+    source: DataFrame, centroids: DataFrame, out_dir: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> None:
     """Running (cluster, label) counts kept as streaming state; each batch rewrites the table."""
     examples, _ = scoring.valid_examples(source, keep=("msg_id",))
@@ -299,7 +353,7 @@ def run_cluster_label_counts(
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish),
-        available_now,
+        trigger,
     )
 
 
@@ -395,7 +449,7 @@ def run_kmeans_training(
     checkpoint: str,
     k: int = kmeans.K,
     alpha: float = kmeans.ALPHA,
-    available_now: bool = True,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> None:
     """Exact online k-means over the stream in arrival order; one version per batch."""
     versions = KMeansVersions(store, work)
@@ -405,7 +459,7 @@ def run_kmeans_training(
         if not rows.isEmpty():
             versions.advance(rows, batch_id, k, alpha)
 
-    _for_each_batch(source, checkpoint, train, available_now)
+    _for_each_batch(source, checkpoint, train, trigger)
 
 
 def kmeans_stream_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +502,7 @@ def _linear_step(
 
 
 def run_linear_training(
-    source: DataFrame, store: ModelStore, work: str, checkpoint: str, available_now: bool = True
+    source: DataFrame, store: ModelStore, work: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> None:
     """Perceptron, SGD and passive-aggressive with default settings, one pass per record."""
     spark = source.sparkSession
@@ -460,7 +514,7 @@ def run_linear_training(
             return
         _linear_step(spark, store, rows, settings, batch_id, work)
 
-    _for_each_batch(source, checkpoint, train, available_now)
+    _for_each_batch(source, checkpoint, train, trigger)
 
 
 def _final_weights(spark: SparkSession, store: ModelStore) -> DataFrame:
@@ -502,7 +556,7 @@ def run_training(
     store: ModelStore,
     work: str,
     checkpoint: str,
-    available_now: bool = True,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> None:
     """Tune once on the first batch with a valid record, then update all models per batch.
 
@@ -541,7 +595,7 @@ def run_training(
         finally:
             examples.unpersist()
 
-    _for_each_batch(source, checkpoint, train, available_now)
+    _for_each_batch(source, checkpoint, train, trigger)
 
 
 def _tune_on_batch(spark, rows: DataFrame, grid: DataFrame, batch_id: int, tuning_dir: str, work: str):
@@ -644,3 +698,18 @@ def assignments_of(spark: SparkSession, scoring_tables: str) -> DataFrame:
     """The headerless cluster,label lines a scoring stream appended."""
     return read_assignments(spark, f"{scoring_tables}/assignments")
 
+
+
+def metrics_report(metrics_rows: DataFrame) -> DataFrame:
+    """One printable line per message and model: its metrics in reading order."""
+    return metrics_rows.select(
+        "msg_id",
+        "model",
+        F.format_string(
+            "%s v%d on message %d (%d rows): accuracy %.4f; classes %s; confusion %s; "
+            "precision %s; recall %s; f1 %s",
+            "model", "version", "msg_id", "n_rows", "accuracy",
+            F.to_json("classes"), F.to_json("confusion"), F.to_json("precision"),
+            F.to_json("recall"), F.to_json("f1"),
+        ).alias("line"),
+    )

@@ -132,3 +132,23 @@ def test_scoring_stream_matches_batch_scoring(spark, sf001):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     lines = spark.read.schema("cluster int, label int").csv(f"{out}/tables/assignments")
     assert lines.count() == spark.read.parquet(f"{out}/tables/clusters").count()
+
+
+def test_first_message_only_keeps_one_message_per_batch(spark, sf001):
+    rows = _arrivals(spark, sf001)
+    folder = _inbox(spark, rows, len(rows))
+    out = tempfile.mkdtemp(prefix="first-")
+    trigger = jobs.Trigger(first_message_only=True)
+    # All files in one micro-batch: only the earliest message survives.
+    source = jobs.folder_source(spark, f"{folder}/*")
+    jobs.run_ingest(source, f"{out}/tables", f"{out}/checkpoint", trigger)
+    kept = spark.read.parquet(f"{out}/tables/examples").select("msg_id").distinct().collect()
+    assert [r["msg_id"] for r in kept] == [rows[0]["msg_id"]]
+
+
+def test_metrics_report_lines(spark, sf001):
+    from tessera.plans import evaluation
+
+    m = evaluation.evaluate_archive(spark, sf001).withColumn("msg_id", F.lit(1).cast("long"))
+    lines = [r["line"] for r in jobs.metrics_report(m).collect()]
+    assert lines and all("accuracy" in line and "confusion" in line for line in lines)

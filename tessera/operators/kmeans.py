@@ -17,8 +17,6 @@ rows ever seen become the centroids and move nothing.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,18 +54,21 @@ def centroid_model(seeds: DataFrame, vector: str = "pixels") -> DataFrame:
 
 
 def collect_centroids(model: DataFrame) -> np.ndarray | None:
-    """The model's centroids as a (k x width) array, after checking their size."""
-    shape = model.select(
-        F.size("centroids").alias("k"), F.size(F.element_at("centroids", 1)).alias("d")
-    ).first()
-    if shape is None or not shape["k"]:
+    """The model's centroids as a (k x width) array, after checking their size.
+
+    A stored model is bounded by construction (k clusters of the image width);
+    it is collected once and checked before it is broadcast.
+    """
+    row = model.select("centroids").first()
+    if row is None or not row[0]:
         return None
-    if not model_side_fits_broadcast(shape["k"], shape["d"]):
+    cents = np.asarray(row[0], dtype=np.float64)
+    if not model_side_fits_broadcast(cents.shape[0], cents.shape[1]):
         raise ValueError(
-            f"a {shape['k']} x {shape['d']} centroid model is too large to broadcast; "
+            f"a {cents.shape[0]} x {cents.shape[1]} centroid model is too large to broadcast; "
             "assign with assign_exploded instead"
         )
-    return np.asarray(model.select("centroids").first()[0], dtype=np.float64)
+    return cents
 
 
 def assign(rows: DataFrame, model: DataFrame, vector: str = "pixels") -> DataFrame:
@@ -160,7 +161,6 @@ def batch_update(
     order: str = "image_id",
     vector: str = "pixels",
     n_parts: int | None = None,
-    rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
 ) -> DataFrame:
     """New centroids after ``assigned`` rows (with ``cluster``) move ``start``.
 
@@ -171,7 +171,12 @@ def batch_update(
     ship_package(assigned.sparkSession)
     narrow = assigned.select(F.col("cluster").cast("int").alias("cluster"), order, vector)
     if n_parts is None:
-        n_parts = max(1, math.ceil(narrow.count() / rows_per_piece))
+        # The fold keeps O(k x width) state per task, so partition size is free;
+        # keep at least as many tasks as the input has partitions.
+        spark = assigned.sparkSession
+        n_parts = max(
+            int(spark.conf.get("spark.sql.shuffle.partitions")), assigned.rdd.getNumPartitions()
+        )
     pieces = (
         narrow.repartitionByRange(n_parts, "cluster", order)
         .sortWithinPartitions("cluster", order)

@@ -76,11 +76,12 @@ def predict(rows: DataFrame, models: DataFrame, features: str = "features") -> D
     all models with one matrix product; the prediction is the first class with
     the top score.
     """
-    shape = models.select(F.size("ws").alias("k"), F.size(F.element_at("ws", 1)["w"]).alias("d")).collect()
-    total = sum((r["k"] or 0) * (r["d"] or 0) for r in shape)
+    # Models are bounded by construction (classes x width per model), so they are
+    # collected once and the bound is checked before anything is broadcast.
+    loaded = models.select("model", "version", "ws").collect()
+    total = sum(len(r["ws"]) * len(r["ws"][0]["w"]) for r in loaded if r["ws"])
     if not model_side_fits_broadcast(total, 1):
         raise ValueError(f"{total} weights are too many to broadcast; score with predict_exploded")
-    loaded = models.select("model", "version", "ws").collect()
     if not loaded:
         return rows.select(
             "*",

@@ -217,3 +217,87 @@ def test_linear_fit_laws(spark):
         b = np.asarray([r["b"] for r in rows])
         assert np.isfinite(w).all() and np.isfinite(b).all()
         assert (np.argmax(x @ w.T + b, axis=1) == y).mean() >= 0.6
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd", "sf0.1"])
+def test_window_counts_and_reject_counts(spark, tables):
+    import datetime as dt
+
+    folder = data_dir(tables)
+    con = duckdb.connect()
+    con.execute("set TimeZone = 'UTC'")
+    msgs = con.execute(
+        f"select msg_id, channel, epoch_us(received_at), value from read_parquet('{folder}/image_messages.parquet')"
+    ).fetchall()
+    windows: dict = {}
+    rejects: dict = {}
+    for msg_id, channel, us, value in msgs:
+        start = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=(us // 5_000_000) * 5_000_000)
+        w = windows.setdefault((channel, start), [0, 0, 0, 0])
+        w[0] += 1
+        records, whole = _decode_one(value or "")
+        if whole:
+            w[2] += 1
+            rejects.setdefault((channel, "bad_json"), [set(), 0])
+            rejects[(channel, "bad_json")][0].add(msg_id)
+            rejects[(channel, "bad_json")][1] += 1
+            continue
+        for _, reason in records:
+            if reason is None:
+                w[1] += 1
+            else:
+                w[3] += 1
+                r = rejects.setdefault((channel, reason), [set(), 0])
+                r[0].add(msg_id)
+                r[1] += 1
+    got = {
+        (r["channel"], r["window_start"]): [r["n_messages"], r["n_valid_records"], r["n_rejected_messages"], r["n_rejected_records"]]
+        for r in messages.microbatch_windows(spark, folder).collect()
+    }
+    assert got == windows
+    got_r = {(r["channel"], r["reason"]): (r["n_messages"], r["n_rows"]) for r in messages.reject_counts(spark, folder).collect()}
+    assert got_r == {k: (len(v[0]), v[1]) for k, v in rejects.items()}
+
+
+def test_save_models_round_trip_and_rerun(spark, sf001):
+    import tempfile
+
+    from tessera.plans import evaluation
+    from tessera.sources.model_store import ModelStore
+
+    out = tempfile.mkdtemp(prefix="exports-")
+    first = {r["file_name"]: r for r in evaluation.save_models(spark, sf001, out).collect()}
+    again = {r["file_name"]: r for r in evaluation.save_models(spark, sf001, out).collect()}
+    assert first == again
+    assert set(first) == {"ml_model1", "ml_model2", "ml_model3", "cl_model1"}
+    store = ModelStore(spark, sf001)
+    for name, r in first.items():
+        src = store.centroids() if r["model"] == "kmeans" else store.weights()
+        stored = src.filter((src.model == r["model"]) & (src.version == r["version"]))
+        back = spark.read.parquet(f"{out}/{name}")
+        assert back.count() == r["n_rows"] == stored.count()
+        assert back.select(*stored.columns).exceptAll(stored).count() == 0
+
+
+def test_metrics_by_source_adds_up(spark, sf001):
+    from tessera.plans import evaluation
+
+    acc = {r["model"]: r for r in evaluation.accuracy(spark, sf001).collect()}
+    by_source = evaluation.metrics_by_source(spark, sf001).collect()
+    for model, r in acc.items():
+        parts = [s for s in by_source if s["model"] == model]
+        assert sum(s["n_rows"] for s in parts) == r["n_rows"]
+        assert sum(round(s["accuracy"] * s["n_rows"]) for s in parts) == r["n_correct"]
+        for s in parts:
+            assert sum(map(sum, s["confusion"])) == s["n_rows"]
+
+
+def test_select_best_laws(spark):
+    folder = data_dir("sf0.1")
+    grid = {(r["family"], r["candidate_id"]) for r in training.parameter_grid(spark, folder).collect()}
+    best = training.select_best(spark, folder).collect()
+    assert {r["family"] for r in best} == {"perceptron", "sgd", "passive_aggressive"}
+    for r in best:
+        assert (r["family"], r["candidate_id"]) in grid
+        assert 0.0 <= r["cv_accuracy"] <= 1.0
+        assert r["test_accuracy"] >= 0.6

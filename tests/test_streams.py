@@ -152,3 +152,34 @@ def test_metrics_report_lines(spark, sf001):
     m = evaluation.evaluate_archive(spark, sf001).withColumn("msg_id", F.lit(1).cast("long"))
     lines = [r["line"] for r in jobs.metrics_report(m).collect()]
     assert lines and all("accuracy" in line and "confusion" in line for line in lines)
+
+
+def test_linear_stream_matches_one_pass_in_arrival_order(spark):
+    from conftest import data_dir
+    from tessera.functions.images import preprocess
+    from tessera.operators.learners import FAMILIES, LinearModels, default_setting
+
+    folder = data_dir("sf0.1")
+    rows = _arrivals(spark, folder, "train")
+    inbox = _inbox(spark, rows, len(rows))
+    out = tempfile.mkdtemp(prefix="lin-")
+    store = ModelStore(spark, None, root=f"{out}/models")
+    jobs.run_linear_training(jobs.folder_source(spark, f"{inbox}/*", "train", 3), store, f"{out}/work", f"{out}/checkpoint")
+    got = {(r["model"], r["class"]): r for r in jobs._final_weights(spark, store).collect()}
+    msgs = read_table(spark, folder, "image_messages").filter("channel = 'train'")
+    recs = (
+        jobs.scoring.valid_examples(msgs)[0]
+        .withColumn("features", preprocess("pixels"))
+        .filter("features is not null")
+        .orderBy("received_at", "msg_id", "pos")
+        .collect()
+    )
+    x = np.asarray([r["features"] for r in recs])
+    y = np.asarray([r["label"] for r in recs])
+    for family in FAMILIES:
+        lm = LinearModels([default_setting(family)], 10, 1024)
+        lm.partial_fit(x, y)
+        w = lm.weights()
+        for k in range(10):
+            assert np.allclose(got[(family, k)]["w"], w[k], rtol=1e-8, atol=1e-8)
+            assert got[(family, k)]["t"] == 1 + len(y)

@@ -5,11 +5,11 @@ row with no Python and no shuffle.  Checks (width, nulls, finiteness, flatness)
 use native array functions, which are compiled; arithmetic over elements uses
 higher-order functions.  Statistics are always *within one image*.
 
-One rule is followed throughout: a value computed from an array (a sum, a mean, a
-derived array) is bound to a lambda variable before another lambda uses it.
-Catalyst inlines a column that is used once, and a mean inlined into a
-``transform`` lambda would be recomputed for every element, turning a linear
-step quadratic.
+One rule is followed throughout: an input array and any value computed from it
+(a sum, a mean, a derived array) is bound to a lambda variable before a lambda
+uses it.  Catalyst inlines a column that is used once, so an array computed by
+an earlier projection (a slice of decoded values, say) or a mean would otherwise
+be recomputed for every element, turning a linear step quadratic.
 """
 
 from __future__ import annotations
@@ -80,14 +80,14 @@ def valid_label(label: Column | str, num_classes: int = NUM_CLASSES) -> Column:
 
 def greyscale(px: Column | str, plane: int = PLANE) -> Column:
     """Unweighted mean of the three channel-planar colour planes."""
-    px = _col(px)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(plane - 1)),
-        lambda i: (
-            F.get(px, i) + F.get(px, i + F.lit(plane)) + F.get(px, i + F.lit(2 * plane))
+
+    def planes(p: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(plane - 1)),
+            lambda i: (F.get(p, i) + F.get(p, i + F.lit(plane)) + F.get(p, i + F.lit(2 * plane))) / 3.0,
         )
-        / 3.0,
-    )
+
+    return bind(_col(px), planes)
 
 
 def normalize(px: Column | str, scale: float = 255.0) -> Column:
@@ -97,23 +97,19 @@ def normalize(px: Column | str, scale: float = 255.0) -> Column:
 
 def center(a: Column | str) -> Column:
     """Subtract the array's own mean from every value."""
-    a = _col(a)
-    return F.aggregate(
-        a,
-        F.lit(0.0),
-        lambda s, v: s + v,
-        lambda s: F.transform(a, lambda v: v - s / F.size(a)),
-    )
 
+    def centred(a: Column) -> Column:
+        return F.aggregate(
+            a,
+            F.lit(0.0),
+            lambda s, v: s + v,
+            lambda s: F.transform(a, lambda v: v - s / F.size(a)),
+        )
 
-def standardize(a: Column | str) -> Column:
-    """Z-score by the array's own mean and population standard deviation.
+    return bind(_col(a), centred)
 
-    Null when all values are equal: a flat array has no spread to divide by,
-    and rounding can leave a tiny non-zero sigma, so equality is tested exactly.
-    """
-    a = _col(a)
 
+def _z_scores(a: Column) -> Column:
     def with_sum(s: Column) -> Column:
         mean = s / F.size(a)
         return F.aggregate(
@@ -126,13 +122,22 @@ def standardize(a: Column | str) -> Column:
     return F.when(not_flat(a), F.aggregate(a, F.lit(0.0), lambda s, v: s + v, with_sum))
 
 
+def standardize(a: Column | str) -> Column:
+    """Z-score by the array's own mean and population standard deviation.
+
+    Null when all values are equal: a flat array has no spread to divide by,
+    and rounding can leave a tiny non-zero sigma, so equality is tested exactly.
+    """
+    return bind(_col(a), _z_scores)
+
+
 def preprocess(px: Column | str, plane: int = PLANE) -> Column:
     """Greyscale, then z-score within the image: the classifier features.
 
     Dividing by 255 and centring first would cancel inside the z-score, so they
     are skipped; the result differs only in the last bits.
     """
-    return bind(greyscale(px, plane), standardize)
+    return bind(greyscale(px, plane), _z_scores)
 
 
 def sq_distance(a: Column, b: Column) -> Column:

@@ -36,7 +36,7 @@ def test_update_rules_on_two_rows(setting, after1, after2):
     assert lm.t[0] == 3
 
 
-def _reference_pass(setting, x, y, n_classes):
+def _plain_pass(setting, x, y, n_classes):
     """Plain per-class loop of the same rules, for comparison."""
     w = np.zeros((n_classes, x.shape[1]))
     b = np.zeros(n_classes)
@@ -78,7 +78,7 @@ def test_vectorized_pass_equals_plain_loop(setting):
     y = rng.integers(0, 4, size=300)
     lm = LinearModels([setting, setting], 4, 16)
     lm.partial_fit(x, y)
-    w, b = _reference_pass(setting, x, y, 4)
+    w, b = _plain_pass(setting, x, y, 4)
     assert np.allclose(lm.weights()[:4], w, rtol=1e-9, atol=1e-9)
     assert np.allclose(lm.weights()[4:], w, rtol=1e-9, atol=1e-9)
     assert np.allclose(lm.b[:4], b, rtol=1e-9, atol=1e-9)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +55,7 @@ class ModelStore:
     spark: SparkSession
     tables_dir: str | None = None
     root: str | None = None
+    _chosen: list | None = field(default=None, init=False, repr=False)
 
     # ---- reading -------------------------------------------------------------
     def _union(self, name: str, schema) -> DataFrame:
@@ -129,9 +130,17 @@ class ModelStore:
         return complete.join(self.committed(), ["model", "version"], "left_semi")
 
     def chosen_versions(self) -> DataFrame:
-        """Highest usable version of each model; a model with none gives no row."""
-        both = self.usable_classifier_versions().unionByName(self.usable_kmeans_versions())
-        return both.groupBy("model").agg(F.max("version").alias("version"))
+        """Highest usable version of each model; a model with none gives no row.
+
+        The choice (one row per model) is worked out once per store and kept
+        until the store commits a new version, so the registry and model
+        tables are checked once rather than by every plan that needs them.
+        """
+        if self._chosen is None:
+            both = self.usable_classifier_versions().unionByName(self.usable_kmeans_versions())
+            rows = both.groupBy("model").agg(F.max("version").alias("version")).collect()
+            self._chosen = [(r["model"], int(r["version"])) for r in rows]
+        return self.spark.createDataFrame(self._chosen, "model string, version int")
 
     def chosen_classifier_rows(self) -> DataFrame:
         chosen = self.chosen_versions().filter(F.col("model").isin(*CLASSIFIERS))
@@ -180,6 +189,7 @@ class ModelStore:
         return int(top or 0) + 1
 
     def _commit(self, model: str, version: int, run_id: str, rows_seen: int | None) -> None:
+        self._chosen = None
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = [(model, version, run_id, "committed", now, now, rows_seen)]
         (

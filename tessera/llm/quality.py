@@ -158,7 +158,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Factorisati
 
     prepared = labelled.mapInPandas(prepare, "id long, slots array<int>, statistics array<double>, quality int").toPandas()
     prepared = prepared.sort_values("id", kind="stable")
-    return train(list(zip(prepared["slots"], prepared["statistics"], prepared["quality"], strict=True)))
+    slots = [np.asarray(filled, np.int64) for filled in prepared["slots"]]
+    return train(list(zip(slots, prepared["statistics"], prepared["quality"], strict=True)))
 
 
 def score(docs: DataFrame, model: FactorisationMachine) -> Column:

@@ -26,19 +26,22 @@ def _to_least(steps: Steps, links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every id has one link, to an id without a smaller neighbour."""
+    roles = stars.select(F.col("a").alias("id"), F.lit(1).alias("up")).unionByName(stars.select(F.col("b").alias("id"), F.lit(0).alias("up")))
+    return roles.groupBy("id").agg(F.sum("up").alias("up"), F.min("up").alias("least")).where("up > 1 or (up = 1 and least = 0)").isEmpty()
+
+
 def connected(steps: Steps, links: DataFrame) -> DataFrame:
     """``(id, label)`` for every id in ``links`` (longs ``a``, ``b``): the least id it reaches.
 
     Links may repeat, point either way or join an id to itself; ids without a link to
     another one get no row.
     """
-    state = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     stars = steps.keep(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    before = None
-    while (now := state(stars)) != before:
-        before = now
+    while not _settled(stars):
         large = steps.keep(_to_least(steps, stars, large=True))
         stars = steps.keep(_to_least(steps, large, large=False))
     members = stars.select(F.col("a").alias("id"), F.col("b").alias("label"))

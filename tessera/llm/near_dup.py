@@ -4,14 +4,14 @@ Each distinct shingle set is hashed once: 128 bins keep their least hash, and an
 bin borrows from a filled one picked by a fixed random sequence (optimal
 densification).  Bands of bins name buckets.  A bucket's candidates form a star: every
 member is compared with one centre, the member with the largest share of shingles that
-other texts also have.  Two star rounds join nearly everything; the last round
-compares what is left of a bucket, which is only pairs of different components that
-could still reach the threshold by their counts.
+other texts also have.  Two star rounds join nearly everything.  Texts that still share a
+bucket with another star are then compared block by block within tasks, so that no
+link is lost and only links leave a task, however large the group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,10 @@ from tessera.session import ship_package
 
 BINS = 128
 BAND = 4
+#: Texts on either side of a comparison of blocks.
+BLOCK = 400
+#: Rounds in which a bucket's members are compared with one centre.
+STARS = 2
 _BORROW = np.random.default_rng(20).integers(0, BINS, (BINS, 4 * BINS))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH = "doc_id long, sign long, n_shingles long, content binary, bands array<long>"
@@ -117,6 +121,40 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(_reachable(percent, common, F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
+def _between_blocks(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between the texts of two blocks, or within one, that different stars hold."""
+        rows = rows.sort_values("block", kind="stable")
+        size = rows["shingles"].map(len).to_numpy()
+        code = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
+        start = np.cumsum(size) - size
+        label, block, ids = (rows[c].to_numpy() for c in ("label", "block", "id"))
+        found = []
+        for k in np.flatnonzero(block == block[0]):
+            after = k + 1 if block[-1] == block[0] else int(np.searchsorted(block, block[-1]))
+            if after == len(rows):
+                continue
+            own = np.zeros(code.max() + 1, np.int64)
+            own[code[start[k] : start[k] + size[k]]] = 1
+            common = np.add.reduceat(own[code[start[after] :]], start[after:] - start[after])
+            near = (100 * common >= percent * (size[k] + size[after:] - common)) & (label[after:] != label[k])
+            found += [(ids[k], other) for other in ids[after:][near]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return compare
+
+
+def _remaining(steps: Steps, left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between texts of different stars that buckets still connect."""
+    hubs = steps.keep(left.groupBy("bucket").agg(F.min("id").alias("b")))
+    family = steps.keep(connected(steps, left.join(hubs, "bucket").select(F.col("id").alias("a"), "b")).withColumnRenamed("label", "family"))
+    sizes = steps.keep(family.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    members = family.join(sizes, "family").join(left.select("id", "label").distinct(), "id")
+    members = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    met = members.select("family", "id", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return met.join(sets.select("id", "shingles"), "id").groupBy("family", "i", "j").applyInPandas(_between_blocks(percent), "a long, b long")
+
+
 def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``near_duplicates`` with a hash of each row's text, ``sign``."""
     spark = docs.sparkSession
@@ -142,23 +180,22 @@ def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     left = steps.keep(members.join(sizes, "id").withColumn("label", F.col("id")))
 
     links = None
-    for star in (True, True, False):
+    for _ in range(STARS):
         a = left.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "common", "label")])
         b = left.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "common", "label")])
-        if star:
-            rank = F.struct(F.col("common_b") / F.col("n_b"), -F.col("id_b"))
-            b = steps.keep(b.groupBy("bucket").agg(F.max_by(F.struct(*b.columns[1:]), rank).alias("b")).select("bucket", "b.*"))
+        rank = F.struct(F.col("common_b") / F.col("n_b"), -F.col("id_b"))
+        b = steps.keep(b.groupBy("bucket").agg(F.max_by(F.struct(*b.columns[1:]), rank).alias("b")).select("bucket", "b.*"))
         common = F.least("common_a", "common_b")
         apart = F.col("label_a") != F.col("label_b")
-        once = F.lit(True) if star else F.col("id_a") < F.col("id_b")
-        pairs = a.join(b, "bucket").where(apart & once & _reachable(percent, common, F.col("n_a"), F.col("n_b")))
+        pairs = a.join(b, "bucket").where(apart & _reachable(percent, common, F.col("n_a"), F.col("n_b")))
         found = steps.keep(_linked(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), sets, percent))
         links = found if links is None else links.unionByName(found)
-        labels = steps.keep(connected(steps, links))
-        if star:
-            left = left.drop("label").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-            open_buckets = left.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("bucket")
-            left = steps.keep(left.join(steps.keep(open_buckets), "bucket"))
+        centre = steps.keep(found.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("centre")))
+        joined = F.when(F.col("label") == F.col("id"), F.coalesce("centre", "id")).otherwise(F.col("label"))
+        left = left.join(centre, "id", "left").withColumn("label", joined).drop("centre")
+        open_buckets = left.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("bucket")
+        left = steps.keep(left.join(steps.keep(open_buckets), "bucket"))
+    labels = steps.keep(connected(steps, links.unionByName(steps.keep(_remaining(steps, left, sets, percent)))))
 
     joined = texts.select("content", "id", "some_doc").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     joined = steps.keep(joined.select("content", "some_doc", "label"))

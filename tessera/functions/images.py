@@ -69,7 +69,7 @@ def not_flat(a: Column | str) -> Column:
 
 def norm_split(split: Column | str) -> Column:
     """'train' or 'test' after trimming and lower-casing, otherwise null."""
-    s = F.lower(F.trim(_col(split)))
+    s = F.lower(F.regexp_replace(_col(split), r"^\s+|\s+$", ""))
     return F.when(s.isin("train", "test"), s)
 
 

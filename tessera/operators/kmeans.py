@@ -17,6 +17,8 @@ rows ever seen become the centroids and move nothing.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,8 +33,13 @@ from tessera.sources.model_store import model_side_fits_broadcast
 
 K = 10
 ALPHA = 0.1
-# Rows further back than this weigh under 1e-16 at rate 0.1: (0.9)^350 < 1e-16.
-HORIZON = 350
+#: What is left of a centroid's weight when older rows no longer count.
+FORGOTTEN = 1e-16
+
+
+def horizon(alpha: float) -> int:
+    """How many of a cluster's latest rows matter at this rate."""
+    return 1 if alpha >= 1 else math.ceil(math.log(FORGOTTEN) / math.log1p(-alpha))
 
 
 def seed(rows: DataFrame, k: int = K, order: str = "image_id") -> DataFrame:
@@ -222,7 +229,7 @@ def batch_update(
     )
 
 
-def latest_per_cluster(assigned: DataFrame, horizon: int = HORIZON, order: str = "image_id") -> DataFrame:
+def latest_per_cluster(assigned: DataFrame, horizon: int, order: str = "image_id") -> DataFrame:
     """Keep each cluster's latest ``horizon`` rows by order.
 
     The ranking runs on (cluster, order) alone: Spark limits each map partition

@@ -6,16 +6,12 @@
   higher-order functions; the prediction is the first class with the top score.
 * ``single_pass`` is the exact sequential pass (one update per row in order),
   run in bounded pieces by :mod:`tessera.operators.ordered`.
-* ``fit`` trains to convergence with parameter mixing: rows are split into
-  shards by a hash of their id, each shard trains independently in one grouped
-  pandas task, and the shard models are averaged weighted by their row counts.
-  One shard is the plain sequential algorithm.
+* ``fit`` trains to convergence, each model in a task of its own, on a sample of
+  bounded size that a hash of the row ids picks.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +26,8 @@ from tessera.session import ship_package, spread_groups
 from tessera.sources.model_store import model_side_fits_broadcast
 from tessera.sources.tables import PARAMS
 
-# Training rows per shard of a fit: about 80 MB of 1024-double features.
-ROWS_PER_SHARD = 10_000
+#: Labelled rows that a fit to convergence learns from at most: about 80 MB of features.
+FIT_ROWS = 10_000
 
 WEIGHT_FIELDS = [
     T.StructField("class", T.IntegerType()),
@@ -194,71 +190,47 @@ def single_pass(
 # ---- fit to convergence with parameter mixing -------------------------------------------------
 
 
-def mean_arrays(df: DataFrame, keys: list[str], array_col: str, weight: str) -> DataFrame:
-    """Weighted mean of equal-length arrays per key, summed per position in Spark."""
-    parts = df.select(*keys, weight, F.posexplode(array_col).alias("_d", "_v"))
-    per_pos = parts.groupBy(*keys, "_d").agg(
-        (F.sum(F.col("_v") * F.col(weight)) / F.sum(weight)).alias("_v")
-    )
-    return per_pos.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_d", "_v"))), lambda e: e["_v"]).alias(array_col)
-    )
-
-
-def n_shards_for(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    return max(1, math.ceil(n_rows / rows_per_shard))
+def fit_sample(rows: DataFrame, id_col: str, limit: int = FIT_ROWS) -> DataFrame:
+    """The rows of the first ``limit`` ids by hash: all rows of a table that is no larger."""
+    ids = rows.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(limit)
+    return rows.join(F.broadcast(ids), id_col, "left_semi")
 
 
 def fit(
     rows: DataFrame,
     settings: dict[str, Setting],
-    n_shards: int = 1,
     id_col: str = "image_id",
     features: str = "features",
     dim: int = PLANE,
     n_classes: int = NUM_CLASSES,
     max_epochs: int = 10000,
+    fit_rows: int = FIT_ROWS,
 ) -> DataFrame:
-    """Train each model in ``settings`` from zero to convergence.
+    """Train each model in ``settings`` from zero to convergence, the models in parallel.
 
-    Returns (model, class, w, b, t).  Within a shard rows are visited in
-    ``id_col`` order every pass.
+    Returns (model, class, w, b, t).  Every pass visits the rows in ``id_col`` order.
+    A fit revisits its rows until it converges, so they must fit in one task: it learns
+    from at most ``fit_rows`` of them, chosen by a hash of the id.
     """
     ship_package(rows.sparkSession)
     names = list(settings)
-    sharded = rows.select(
-        F.pmod(F.xxhash64(id_col), F.lit(n_shards)).cast("int").alias("shard"), id_col, features, "label"
-    )
-    out_schema = T.StructType(
-        [T.StructField("shard", T.IntegerType()), T.StructField("model", T.StringType())]
-        + WEIGHT_FIELDS
-        + [T.StructField("n", T.LongType())]
-    )
+    sample = fit_sample(rows.select(id_col, features, "label"), id_col, fit_rows)
+    copies = sample.withColumn("model", F.explode(F.array(*[F.lit(name) for name in names])))
+    out_schema = T.StructType([T.StructField("model", T.StringType()), *WEIGHT_FIELDS])
 
     def train(key, pdf):
         pdf = pdf.sort_values(id_col, kind="stable")
         x = _matrix(pdf[features])
         y = pdf["label"].to_numpy()
-        lm = LinearModels([settings[n] for n in names], n_classes, dim)
+        lm = LinearModels([settings[key[0]]], n_classes, dim)
         epochs = lm.fit(x, y, max_epochs=max_epochs)
-        frames = []
-        for i, name in enumerate(names):
-            st = _models_to_state(lm, i)
-            st["t"] = 1 + len(y) * int(epochs[i * n_classes:(i + 1) * n_classes].max())
-            st["model"] = name
-            st["shard"] = int(key[0])
-            st["n"] = len(y)
-            frames.append(st)
-        return pd.concat(frames, ignore_index=True)[out_schema.fieldNames()]
-
-    per_shard = spread_groups(sharded, ["shard"], n_shards).groupBy("shard").applyInPandas(train, out_schema)
-    if n_shards == 1:
-        return per_shard.select("model", "class", "w", "b", "t")
-    w = mean_arrays(per_shard, ["model", "class"], "w", "n")
-    rest = per_shard.groupBy("model", "class").agg(
-        (F.sum(F.col("b") * F.col("n")) / F.sum("n")).alias("b"), F.max("t").alias("t")
-    )
-    return w.join(rest, ["model", "class"]).select("model", "class", "w", "b", "t")
+        st = _models_to_state(lm, 0)
+        st["t"] = 1 + len(y) * int(epochs[:n_classes].max())
+        st["model"] = key[0]
+        return st[out_schema.fieldNames()]
+
+    trained = spread_groups(copies, ["model"], len(names)).groupBy("model").applyInPandas(train, out_schema)
+    return trained.select("model", "class", "w", "b", "t")
 
 
 def models_table(weights: DataFrame) -> DataFrame:

@@ -80,14 +80,14 @@ def kmeans_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_update_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As kmeans_update, folding only each cluster's latest 350 rows."""
+    """As kmeans_update, folding only each cluster's latest rows that matter at the stored rate."""
     model, start, alpha = _start(spark, tables_dir)
     rows = train_images(spark, tables_dir).select("image_id", "pixels")
     assigned = kmeans.assign(rows, model)
     counts = (
         assigned.select("cluster", "image_id").distinct().groupBy("cluster").agg(F.count("*").alias("n_all"))
     )
-    recent = kmeans.latest_per_cluster(assigned)
+    recent = kmeans.latest_per_cluster(assigned, kmeans.horizon(alpha))
     moved = kmeans.batch_update(recent, start, alpha=alpha, n_parts=1)
     return moved.join(counts, "cluster", "left").select(
         "cluster", "centroid", F.coalesce("n_all", F.lit(0)).cast("long").alias("n_assigned")

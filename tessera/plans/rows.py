@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.images import norm_split, not_flat, preprocess, valid_label, valid_pixels
+from tessera.functions.images import greyscale, norm_split, not_flat, preprocess, valid_label, valid_pixels
 from tessera.session import spread_small_scan
 from tessera.sources.tables import read_table
 
@@ -34,7 +34,8 @@ def labelled(df: DataFrame) -> DataFrame:
 
 
 def non_flat(df: DataFrame) -> DataFrame:
-    return df.filter(not_flat("pixels"))
+    """Images whose grey values differ; planes of one colour each have no features either."""
+    return df.filter(not_flat(greyscale("pixels")))
 
 
 def learning_rows(spark: SparkSession, tables_dir: str, split: str) -> DataFrame:

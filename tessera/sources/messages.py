@@ -22,7 +22,7 @@ from tessera.functions.images import IMAGE_WIDTH, NUM_CLASSES, bind
 RECORD_WIDTH = IMAGE_WIDTH + 1
 MESSAGE_TYPE = "map<string,map<string,double>>"
 # Reject NaN and Infinity tokens and quoted numbers: they are not JSON numbers.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 REASONS = ("bad_json", "null_value", "duplicate_key", "bad_width", "bad_label")
 
@@ -47,14 +47,13 @@ def message_items(
 ) -> Column:
     """Array of ``struct(pos, values, reason)`` for one message line."""
     value = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(value, MESSAGE_TYPE, _JSON_OPTIONS)
-    # from_json stops after the first complete value; text after it is not JSON.
-    closed = F.right(F.rtrim(value), F.lit(1)) == F.lit("}")
+    # Read as the one element of an array: from_json alone ignores text after a value.
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{MESSAGE_TYPE}>", _JSON_OPTIONS)
+    parsed = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
     def per_message(m: Column) -> Column:
         ok = (
             m.isNotNull()
-            & F.coalesce(closed, F.lit(False))
             & F.forall(F.map_values(m), lambda r: r.isNotNull())
         )
         records = F.transform(

@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ from tessera.sources import messages as wire
 from tessera.sources.model_store import ModelStore
 from tessera.sources.sinks import read_assignments, write_assignments
 from tessera.sources.tables import IMAGE_MESSAGES, read_table
-from tessera.workspace import new_run_dir
+from tessera.workspace import new_run_dir, table_path
 
 ARRIVAL = ["received_at", "msg_id", "pos"]
 TRIGGER_INTERVAL = "5 seconds"
@@ -44,10 +45,11 @@ def message_source(
     spark: SparkSession, tables_dir: str, channel: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The ``image_messages`` table of a tables folder, read as a stream."""
-    reader = spark.readStream.schema(IMAGE_MESSAGES).option("pathGlobFilter", "image_messages.parquet")
+    reader = spark.readStream.schema(IMAGE_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(tables_dir)
+    # As a pattern the path may name one file or a folder of parts; a plain path must be a folder.
+    stream = reader.parquet(table_path(tables_dir, "image_messages").replace(".parquet", ".parque[t]"))
     return stream if channel is None else stream.filter(F.col("channel") == channel)
 
 
@@ -151,7 +153,9 @@ def _read_batches(spark: SparkSession, table: str, schema: T.StructType) -> Data
     """All batch outputs of a table (empty with the given schema if none)."""
     try:
         return spark.read.schema(schema).parquet(table)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

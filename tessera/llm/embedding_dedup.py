@@ -49,14 +49,9 @@ def _direction(tree: int, node: int, size: int) -> np.ndarray:
     return np.random.default_rng([tree, node]).standard_normal(size)
 
 
-def _levels(count: int) -> int:
-    return min(LEVELS, math.ceil(math.log2(count / LEAF) * (1 + SPILL)))
-
-
 def _splits(key: tuple[int, int, int], sample: pd.DataFrame) -> pd.DataFrame:
     """Where a node's subtree splits: the band around the median of each inner node."""
-    tree, root, count = map(int, key)
-    levels = _levels(count)
+    tree, root, levels = map(int, key)
     inside = {root: _matrix(sample["vector"])}
     low, high = [], []
     for _ in range(levels):
@@ -133,7 +128,8 @@ def _leaves(steps: Steps, vectors: DataFrame, trees: int) -> list[DataFrame]:
             return leaves
         rows = rows.join(large, ["tree", "node"])
         drawn = F.pmod(F.xxhash64("id", "tree", "node"), F.lit(1 << 30)) < F.lit(SAMPLE * (1 << 30)) / F.col("count")
-        splits = rows.where(drawn).groupBy("tree", "node", "count").applyInPandas(_splits, "tree int, node long, low array<double>, high array<double>")
+        levels = F.least(F.lit(LEVELS), F.ceil(F.log2(F.col("count") / LEAF) * (1 + SPILL)).cast("int"))
+        splits = rows.where(drawn).groupBy("tree", "node", levels.alias("levels")).applyInPandas(_splits, "tree int, node long, low array<double>, high array<double>")
         rows = steps.keep(rows.drop("count").join(steps.keep(splits), ["tree", "node"]).mapInPandas(_route, _ROWS))
 
 

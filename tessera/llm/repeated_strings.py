@@ -129,11 +129,11 @@ def _windows(rows: DataFrame, samples: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for text, runs in zip(batch["text"], batch["runs"], strict=True):
                 data = np.frombuffer(text.encode(), np.uint8)
-                for run in runs:
-                    windows = Hashes(data[run["start"] : run["start"] + run["windows"] - 1 + size]).all(size)
-                    yield pd.DataFrame({"window": windows.view(np.int64), "place": np.arange(len(windows))}).assign(
-                        anchor=run["anchor"], kind=run["kind"], copies=run["copies"]
-                    )[["anchor", "kind", "copies", "place", "window"]]
+                hashes = [Hashes(data[run["start"] : run["start"] + run["windows"] - 1 + size]).all(size) for run in runs]
+                lengths = [len(h) for h in hashes]
+                columns = {c: np.repeat(np.array([run[c] for run in runs], np.int64), lengths) for c in ("anchor", "kind", "copies")}
+                place = np.concatenate([np.arange(n) for n in lengths])
+                yield pd.DataFrame(columns | {"place": place, "window": np.concatenate(hashes).view(np.int64)})
 
     run = F.struct("start", "windows", "anchor", "kind", "copies")
     by_text = samples.groupBy(*_KEY).agg(F.collect_list(run).alias("runs"))

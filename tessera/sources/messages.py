@@ -49,7 +49,6 @@ def message_items(
     value = F.col(value) if isinstance(value, str) else value
     # Read as the one element of an array: from_json alone ignores text after a value.
     parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{MESSAGE_TYPE}>", _JSON_OPTIONS)
-    parsed = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
     def per_message(m: Column) -> Column:
         ok = (
@@ -73,7 +72,7 @@ def message_items(
         )
         return F.when(ok, records).otherwise(bad)
 
-    return bind(parsed, per_message)
+    return bind(parsed, lambda found: per_message(F.when(F.size(found) == 1, F.get(found, F.lit(0)))))
 
 
 def decode_items(messages: DataFrame, keep: tuple[str, ...] = ("msg_id", "channel")) -> DataFrame:

@@ -3,8 +3,8 @@
 A line is removed when it lies in a run of lines of at least 50 words that also occurs
 earlier.  Such a run is a union of windows that just reach 50 words, counted forwards
 from a line or backwards from one.  Each window names its least line hash as its
-fingerprint (winnowing), and equal windows name equal fingerprints; windows whose
-fingerprint occurs once in the corpus are set aside unread.  The fingerprints that
+fingerprint (winnowing), and equal windows name equal fingerprints; neighbouring windows
+often name one line, and those whose line stands nowhere else are set aside unread.  The fingerprints that
 recur are extended both ways to their windows, and every window but the earliest of
 its kind goes.  All of this is plain DataFrame work on line hashes.
 """
@@ -41,7 +41,7 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
 
 
 def _windows(lines: DataFrame, words: int) -> DataFrame:
-    """The windows that start and end at each line: fingerprint, content and extent."""
+    """The windows that start and end at each line: fingerprint and its place, content and extent."""
     by_doc = Window.partitionBy(*_KEY)
     before = lines.withColumn("before", F.col("upto") - F.col("words"))
     sides = {
@@ -49,22 +49,18 @@ def _windows(lines: DataFrame, words: int) -> DataFrame:
         "back": by_doc.orderBy("upto").rangeBetween(1 - words, Window.currentRow),
     }
     for name, frame in sides.items():
-        window = F.struct(
-            F.min("hash").over(frame).alias("fingerprint"),
-            F.collect_list(F.struct("hash", "hash2")).over(frame).alias("content"),
-            F.min("line").over(frame).alias("first"),
-            F.max("line").over(frame).alias("last"),
-            F.sum("words").over(frame).alias("size"),
-        )
+        window = F.struct(F.collect_list(F.struct("hash", "line", "hash2")).over(frame).alias("content"), F.sum("words").over(frame).alias("size"))
         before = before.withColumn(name, window)
     window = before.select(*_KEY, F.explode(F.array("ahead", "back")).alias("w")).where(F.col("w.size") >= words)
+    least = F.array_min("w.content")
     return window.select(
         *_KEY,
-        "w.fingerprint",
+        least["hash"].alias("fingerprint"),
+        F.xxhash64(*_KEY, least["line"]).alias("place"),
         F.xxhash64("w.content.hash").alias("content"),
         F.xxhash64("w.content.hash2").alias("content2"),
-        "w.first",
-        "w.last",
+        F.array_min("w.content.line").alias("first"),
+        F.array_max("w.content.line").alias("last"),
     )
 
 
@@ -80,8 +76,9 @@ def without_repeated_runs(docs: DataFrame, words: int = RUN_WORDS) -> DataFrame:
     """
     steps = Steps(docs.sparkSession, "line_dedup")
     windows = steps.keep(_windows(_numbered_lines(docs), words))
-    recurring = steps.keep(windows.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    seeds = steps.keep(windows.join(recurring, "fingerprint", "left_semi").drop("fingerprint"))
+    places = windows.groupBy("fingerprint").agg(F.min("place").alias("one"), F.max("place").alias("other"))
+    recurring = steps.keep(places.where("one < other").select("fingerprint"))
+    seeds = steps.keep(windows.join(recurring, "fingerprint", "left_semi").drop("fingerprint", "place"))
     place = F.struct(*_KEY, "first")
     earliest = steps.keep(
         seeds.groupBy("content", "content2").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest").drop("latest")

@@ -12,8 +12,10 @@ import random
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from html import escape
 from html.parser import HTMLParser
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -49,6 +51,8 @@ class Blocks(HTMLParser):
         self._linked = 0
 
     def _end_block(self) -> None:
+        if not self._text:
+            return
         text = " ".join("".join(self._text).split())
         if text:
             path = tuple(part for _, parts, _ in self._open for part in parts)
@@ -65,7 +69,7 @@ class Blocks(HTMLParser):
             self._text.append(" " if tag == "br" else "")
         if tag not in _VOID:
             own = dict(attrs)
-            names = re.findall(r"[a-z]+", " ".join(own.get(k) or "" for k in ("class", "id", "role")).lower())
+            names = re.findall(r"[a-z]+", " ".join(own.get(k) or "" for k in ("class", "id", "role")).lower()) if own else []
             self._open.append((tag, (tag, *names), "data-main" in own))
 
     def _close(self, tags: set[str]) -> None:
@@ -105,22 +109,33 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, float, bool]]:
     return reader.found
 
 
-def _slots(words: list[str] | tuple[str, ...], size: int) -> np.ndarray:
-    return np.bincount([zlib.crc32(w.encode()) % size for w in words], minlength=size) if words else np.zeros(size)
+def _path_inputs(path: tuple[str, ...]) -> np.ndarray:
+    slots = np.zeros(PATH_SLOTS)
+    slots[[zlib.crc32(part.encode()) % PATH_SLOTS for part in path]] = 1
+    return slots
+
+
+@lru_cache(1 << 16)
+def _word_slot(word: str) -> int:
+    return zlib.crc32(word.encode()) % WORD_SLOTS
 
 
 def block_inputs(found: list[tuple[tuple[str, ...], str, float, bool]]) -> np.ndarray:
     """One row per block: tag path, hashed words and shape."""
-    rows = np.zeros((len(found), INPUTS), np.float32)
+    n = len(found)
+    rows = np.zeros((n, INPUTS), np.float32)
     paths: dict[tuple[str, ...], np.ndarray] = {}
+    words = [text.lower().split(" ") for _, text, *_ in found]
+    sizes = np.array([len(w) for w in words], np.int64)
+    slots = np.fromiter(map(_word_slot, chain.from_iterable(words)), np.int64, sizes.sum())
+    counts = np.bincount(np.repeat(np.arange(n) * WORD_SLOTS, sizes) + slots, minlength=n * WORD_SLOTS)
+    rows[:, PATH_SLOTS:-SHAPE] = counts.reshape(n, WORD_SLOTS) / sizes[:, None]
     for k, (path, text, linked, _) in enumerate(found):
         if path not in paths:
-            paths[path] = np.minimum(_slots(path, PATH_SLOTS), 1)
-        words = text.lower().split(" ")
+            paths[path] = _path_inputs(path)
         rows[k, :PATH_SLOTS] = paths[path]
-        rows[k, PATH_SLOTS:-SHAPE] = _slots(words, WORD_SLOTS) / len(words)
         marks = text.count(".") + text.count(",")
-        rows[k, -SHAPE:] = np.log1p(len(text)) / 8, linked, marks / len(words), text[0].isupper(), k / len(found), 1
+        rows[k, -SHAPE:] = np.log1p(len(text)) / 8, linked, marks / len(words[k]), text[0].isupper(), k / n, 1
     return rows
 
 

@@ -89,12 +89,30 @@ def _route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield rows.iloc[members][["tree", "node", "id", "vector"]].assign(node=node)
 
 
+def _spanning(near: np.ndarray) -> np.ndarray:
+    """Links of ``near``, a symmetric matrix, that connect all it connects: one fewer than each group has members."""
+    chosen = np.zeros_like(near)
+    unseen = near.any(axis=1)
+    for start in range(len(near)):
+        waiting = [start] if unseen[start] else []
+        unseen[start] = False
+        while waiting:
+            k = waiting.pop()
+            new = np.flatnonzero(near[k] & unseen)
+            unseen[new] = False
+            chosen[np.minimum(k, new), np.maximum(k, new)] = True
+            waiting += new.tolist()
+    return chosen
+
+
 def _close_pairs(least: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """All links within a leaf; those with ``spans`` suffice to connect its groups."""
         rows = rows.sort_values("id")
         vectors, ids = _matrix(rows["vector"]), rows["id"].to_numpy()
-        a, b = np.nonzero(np.triu(vectors @ vectors.T >= least, 1))
-        return pd.DataFrame({"a": ids[a], "b": ids[b]})
+        above = np.triu(vectors @ vectors.T >= least, 1)
+        a, b = np.nonzero(above)
+        return pd.DataFrame({"a": ids[a], "b": ids[b], "spans": _spanning(above | above.T)[a, b]})
 
     return compare
 
@@ -158,14 +176,14 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     leaves = _leaves(steps, distinct, trees_for(distinct.count()))
     links = None
     for leaf in leaves:
-        found = leaf.groupBy("tree", "node").applyInPandas(_close_pairs(least), "a long, b long")
+        found = leaf.groupBy("tree", "node").applyInPandas(_close_pairs(least), "a long, b long, spans boolean")
         links = found if links is None else links.unionByName(found)
-    links = steps.keep(links.distinct())
+    links = steps.keep(links.groupBy("a", "b").agg(F.max("spans").alias("spans")))
 
     copies = distinct.select("id", "copies")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     near = both.join(copies, both["b"] == copies["id"]).groupBy("a").agg(F.sum("copies").alias("near"))
-    labels = connected(steps, links)
+    labels = connected(steps, links.where("spans").select("a", "b"))
     known = distinct.select("content", "id", "least_id", "copies").join(near.withColumnRenamed("a", "id"), "id", "left").join(labels, "id", "left")
     known = steps.keep(known.withColumn("label", F.coalesce("label", "id")))
     least_ids = steps.keep(known.groupBy("label").agg(F.min("least_id").alias("component_id")))

@@ -247,7 +247,7 @@ _OTHERS = [
     'div class="promo"', 'div class="cookie-notice"', 'div class="banner consent"', 'div class="notice"', 'section class="comments"', 'div id="comments"',
     'div class="comment"', 'div class="related"', 'div class="breadcrumb"', 'div class="share social"', 'div class="newsletter signup"', 'ul class="navigation"',
     'div class="widget"', 'div class="reply reader-comment"', 'div class="header"', 'div class="disclaimer"',
-]
+]
 
 
 def layout(texts: list[str], rng: random.Random) -> str:

@@ -205,6 +205,6 @@ def without_repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
         *_KEY,
         F.explode(F.coalesce(F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), F.lit(1).alias("count"))),
                              F.array(F.struct("start", F.col("windows").alias("count"))))).alias("span"),
-    )
+    )
     spans = found.groupBy(*_KEY).agg(F.collect_list("span.start").alias("starts"), F.collect_list("span.count").alias("counts"))
     return _cut(_with(rows, spans, "left"), size)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import linear, metrics
-from tessera.plans.rows import images, learning_rows, non_flat, one_per_id, usable
+from tessera.plans.rows import images, labelled, learning_rows, non_flat, one_per_id, usable
 from tessera.functions.images import preprocess
 from tessera.sources.model_store import EXPORT_NAMES, ModelStore
 from tessera.workspace import new_run_dir
@@ -102,6 +102,20 @@ def metrics_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.bundle(preds, ["source", "model"]).drop("version")
 
 
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images whose label is probably wrong: every usable classifier predicts the same other class."""
+    rows = non_flat(labelled(usable(images(spark, tables_dir)))).withColumn("features", preprocess("pixels"))
+    models = ModelStore(spark, tables_dir).classifier_models()
+    scored = linear.predict(rows.select("image_id", "source", "label", "features"), models)
+    agreed = scored.groupBy("image_id").agg(
+        F.any_value("source").alias("source"),
+        F.any_value("label").alias("label"),
+        F.min("prediction").alias("suggested_label"),
+        F.max("prediction").alias("highest"),
+    )
+    return agreed.where("suggested_label = highest and suggested_label != label").drop("highest")
+
+
 def accuracy_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of every usable committed classifier version on the test images."""
     store = ModelStore(spark, tables_dir)

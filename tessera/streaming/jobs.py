@@ -267,6 +267,22 @@ PREDICTION_SCHEMA = T.StructType(
 )
 
 
+def metrics_as_text(metrics_rows: DataFrame) -> DataFrame:
+    """A readable ``report`` per message and model: each metric under its heading, shares to four decimals."""
+    share = lambda x: x.cast("decimal(9,4)").cast("string")
+    in_line = lambda values, shown: F.array_join(F.transform(values, shown), " ")
+    matrix = F.array_join(F.transform("confusion", lambda row: in_line(row, lambda n: n.cast("string"))), "\n")
+    parts = [
+        F.concat(F.lit("model: "), "model"),
+        *(F.lit("metrics:"), F.lit("Confusion matrix:"), matrix),
+        *(F.lit("Accuracy:"), share(F.col("accuracy"))),
+        *(F.lit("Precisions:"), in_line("precision", share)),
+        *(F.lit("Recalls:"), in_line("recall", share)),
+        *(F.lit("F1 Scores:"), in_line("f1", share)),
+    ]
+    return metrics_rows.select("msg_id", "model", "version", F.concat_ws("\n", *parts).alias("report"))
+
+
 def run_scoring(
     source: DataFrame,
     models: scoring.LoadedModels,
@@ -275,11 +291,13 @@ def run_scoring(
     metrics_out: bool = True,
     clusters_out: bool = True,
     predictions_out: bool = False,
+    reports_out: bool = False,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> None:
     """Score each batch of score-channel messages with models loaded once.
 
-    Writes per batch: ``rejects``; per-message metric bundles (``metrics``);
+    Writes per batch: ``rejects``; per-message metric bundles (``metrics``) and, on
+    request, the same as readable text (``reports``);
     per-record cluster assignments (``clusters``) and their headerless CSV lines
     (``assignments``); per-record predictions (``predictions``).
     """
@@ -294,9 +312,13 @@ def run_scoring(
                 if predictions_out:
                     preds.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/predictions", batch_id))
                 if metrics_out:
+                    written = _batch_path(f"{out_dir}/metrics", batch_id)
                     metrics.bundle(preds, ["msg_id", "model", "version"]).select(
                         *[f.name for f in METRIC_FIELDS]
-                    ).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/metrics", batch_id))
+                    ).write.mode("overwrite").parquet(written)
+                    if reports_out:
+                        rows = batch.sparkSession.read.schema(T.StructType(METRIC_FIELDS)).parquet(written)
+                        metrics_as_text(rows).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/reports", batch_id))
                 preds.unpersist()
             if clusters_out and models.centroids is not None:
                 assigned = scoring.record_clusters(examples, models.centroids).persist()
@@ -328,6 +350,13 @@ def evaluate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_batches(spark, f"{out}/metrics", METRIC_SCHEMA).drop("batch_id")
 
 
+def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable report of every stored classifier on each message of the score stream, written as it is scored."""
+    out = _score_run(spark, tables_dir, "metrics_report", clusters_out=False, reports_out=True)
+    schema = T.StructType([*METRIC_FIELDS[:3], T.StructField("report", T.StringType())])
+    return _read_batches(spark, f"{out}/reports", schema)
+
+
 def cluster_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest stored centroid of every valid score record, with CSV lines appended."""
     out = _score_run(spark, tables_dir, "cluster_stream", metrics_out=False)
@@ -701,19 +730,3 @@ class _LatestOnly:
 def assignments_of(spark: SparkSession, scoring_tables: str) -> DataFrame:
     """The headerless cluster,label lines a scoring stream appended."""
     return read_assignments(spark, f"{scoring_tables}/assignments")
-
-
-
-def metrics_report(metrics_rows: DataFrame) -> DataFrame:
-    """One printable line per message and model: its metrics in reading order."""
-    return metrics_rows.select(
-        "msg_id",
-        "model",
-        F.format_string(
-            "%s v%d on message %d (%d rows): accuracy %.4f; classes %s; confusion %s; "
-            "precision %s; recall %s; f1 %s",
-            "model", "version", "msg_id", "n_rows", "accuracy",
-            F.to_json("classes"), F.to_json("confusion"), F.to_json("precision"),
-            F.to_json("recall"), F.to_json("f1"),
-        ).alias("line"),
-    )

@@ -146,12 +146,41 @@ def test_first_message_only_keeps_one_message_per_batch(spark, sf001):
     assert [r["msg_id"] for r in kept] == [rows[0]["msg_id"]]
 
 
-def test_metrics_report_lines(spark, sf001):
+def test_metrics_are_written_under_their_headings(spark):
+    # Made-up metrics of one message.
+    row = (7, "sgd", 2, 32, [3, 5], [[1, 0], [31, 0]], 1 / 32, [1 / 32, 0.0], [1.0, 0.0], [2 / 33, 0.0])
+    rows = spark.createDataFrame([row], jobs.T.StructType(jobs.METRIC_FIELDS))
+    assert jobs.metrics_as_text(rows).first()["report"].split("\n") == [
+        "model: sgd", "metrics:", "Confusion matrix:", "1 0", "31 0", "Accuracy:", "0.0313",
+        "Precisions:", "0.0313 0.0000", "Recalls:", "1.0000 0.0000", "F1 Scores:", "0.0606 0.0000",
+    ]
+
+
+def test_every_scored_message_has_a_report(spark, sf001):
+    reports = jobs.metrics_report(spark, sf001).collect()
+    scored = jobs.evaluate_stream(spark, sf001).collect()
+    assert scored
+    assert sorted((r["msg_id"], r["model"], r["version"]) for r in reports) == sorted((r["msg_id"], r["model"], r["version"]) for r in scored)
+    lines = {(r["msg_id"], r["model"]): r["report"].split("\n") for r in reports}
+    for r in scored:
+        matrix = lines[r["msg_id"], r["model"]][3 : 3 + len(r["classes"])]
+        assert [[int(n) for n in line.split(" ")] for line in matrix] == r["confusion"]
+
+
+def test_suspect_labels_are_those_all_classifiers_contradict(spark, sf001):
     from tessera.plans import evaluation
 
-    m = evaluation.evaluate_archive(spark, sf001).withColumn("msg_id", F.lit(1).cast("long"))
-    lines = [r["line"] for r in jobs.metrics_report(m).collect()]
-    assert lines and all("accuracy" in line and "confusion" in line for line in lines)
+    predicted: dict[int, set[int]] = {}
+    for r in evaluation.linear_predict(spark, sf001).collect():
+        predicted.setdefault(r["image_id"], set()).add(r["prediction"])
+    stored = {r["image_id"]: r for r in read_table(spark, sf001, "labelled_images").select("image_id", "source", "label").collect()}
+    want = {
+        (k, stored[k]["source"], stored[k]["label"], min(classes))
+        for k, classes in predicted.items()
+        if len(classes) == 1 and stored[k]["label"] in range(10) and stored[k]["label"] not in classes
+    }
+    got = evaluation.suspect_labels(spark, sf001).collect()
+    assert want and len(got) == len(want) and {tuple(r) for r in got} == want
 
 
 def test_linear_stream_matches_one_pass_in_arrival_order(spark):

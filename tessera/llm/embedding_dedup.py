@@ -3,13 +3,18 @@
 Equal vectors are taken once.  Every tree splits its nodes by random directions, and
 vectors close to a split go to both sides, so that neighbours are rarely parted by all
 trees.  A node that is too large to compare in one task is split again, up to 64 ways a
-round, at medians of a sample of it; all pairs within a leaf are then compared exactly.
+round, at medians of a sample of it, and pairs within a leaf are compared exactly.
+
+Splits that run through a dense group part many of its pairs, but hardly a member from all
+others.  So the leaves only say which vectors belong together, and the links of a group are
+then counted over all its pairs, block by block across tasks: only counts leave a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +33,12 @@ SPILL = 0.1
 #: Levels that one round adds at most, and vectors of a node that place its splits.
 LEVELS = 6
 SAMPLE = 4096
+#: Blocks that a group is cut into: one per ``SMALL`` members, up to ``SPREAD``, and more only to hold none above ``BLOCK``.
+SMALL = 250
+SPREAD = 8
+BLOCK = 5000
+#: Cosines that a task holds at a time.
+CELLS = 4_000_000
 #: How often a split keeps a pair at the threshold together, and the share of such pairs to miss at most.
 TOGETHER = 0.9
 MISS = 0.005
@@ -90,8 +101,8 @@ def _route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _spanning(near: np.ndarray) -> np.ndarray:
-    """Links of ``near``, a symmetric matrix, that connect all it connects: one fewer than each group has members."""
-    chosen = np.zeros_like(near)
+    """Links that connect all that ``near``, a symmetric matrix, connects: one fewer than each group has members."""
+    found = [np.empty((0, 2), np.int64)]
     unseen = near.any(axis=1)
     for start in range(len(near)):
         waiting = [start] if unseen[start] else []
@@ -100,21 +111,56 @@ def _spanning(near: np.ndarray) -> np.ndarray:
             k = waiting.pop()
             new = np.flatnonzero(near[k] & unseen)
             unseen[new] = False
-            chosen[np.minimum(k, new), np.maximum(k, new)] = True
+            found.append(np.column_stack([np.full(len(new), k), new]))
             waiting += new.tolist()
-    return chosen
+    return np.concatenate(found)
 
 
-def _close_pairs(least: float):
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """All links within a leaf; those with ``spans`` suffice to connect its groups."""
-        rows = rows.sort_values("id")
+def _connecting(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def connect(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links that suffice to connect the groups within a leaf."""
         vectors, ids = _matrix(rows["vector"]), rows["id"].to_numpy()
-        above = np.triu(vectors @ vectors.T >= least, 1)
-        a, b = np.nonzero(above)
-        return pd.DataFrame({"a": ids[a], "b": ids[b], "spans": _spanning(above | above.T)[a, b]})
-
-    return compare
+        return pd.DataFrame(ids[_spanning(vectors @ vectors.T >= least)], columns=["a", "b"])
+
+    return connect
+
+
+def _between_blocks(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        """For the members of two blocks, or of one, the rows near them on the other side."""
+        first = rows["block"] == rows["block"].min()
+        a, b = rows[first], rows[~first]
+        within = b.empty
+        b = a if within else b
+        left, right = _matrix(a["vector"]), _matrix(b["vector"])
+        label_a, label_b = a["label"].to_numpy(), b["label"].to_numpy()
+        copies_a, copies_b = a["copies"].to_numpy(np.float64), b["copies"].to_numpy(np.float64)
+        near_a, near_b = np.zeros(len(a)), np.zeros(len(b))
+        step = max(1, CELLS // len(b))
+        for k in range(0, len(a), step):
+            own = slice(k, k + step)
+            near = ((left[own] @ right.T >= least) & (label_a[own, None] == label_b)).astype(np.float64)
+            near_a[own] = near @ copies_b
+            near_b += copies_a[own] @ near
+        found = pd.DataFrame({"id": a["id"], "near": near_a.astype(np.int64)})
+        return found if within else pd.concat([found, pd.DataFrame({"id": b["id"], "near": near_b.astype(np.int64)})])
+
+    return count
+
+
+def _near_rows(steps: Steps, vectors: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """``(id, near)``: how many rows each labelled vector is near to within its group, its own among them."""
+    sizes = steps.keep(labels.groupBy("label").agg(F.count("*").alias("size")))
+    bins = labels.count() // SMALL + 1
+    blocks = F.greatest(F.least(F.ceil(F.col("size") / SMALL), F.lit(SPREAD)), F.ceil(F.col("size") / BLOCK))
+    sizes = sizes.select("label", blocks.alias("blocks"))
+    # Groups of one block share a task with others; the rest have negative numbers of their own.
+    home = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("label"), F.lit(bins))).otherwise(-1 - F.col("label"))
+    members = labels.join(sizes, "label").withColumn("home", home).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    members = members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    met = members.select("home", "label", "id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    counts = met.join(vectors.select("id", "copies", "vector"), "id").groupBy("home", "i", "j").applyInPandas(_between_blocks(least), "id long, near long")
+    return counts.groupBy("id").agg(F.sum("near").alias("near"))
 
 
 def _units(vectors: DataFrame) -> DataFrame:
@@ -155,7 +201,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """One row per row of ``vectors`` (``vec_id``, ``embedding``) with its group of near copies.
 
     Vectors whose cosine is at least ``least`` are linked; every link reported is exact,
-    and a pair is missed only when all trees part it.  ``n_links`` counts the other rows
+    and a pair is missed only when all trees part it and no other links connect it.  The
+    time for a group grows with the square of its distinct vectors.  ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest ``vec_id`` that links reach, and
     ``kept`` says whether that is the row's own.
 
@@ -174,21 +221,14 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         .withColumn("id", F.monotonically_increasing_id())
     )
     leaves = _leaves(steps, distinct, trees_for(distinct.count()))
-    links = None
-    for leaf in leaves:
-        found = leaf.groupBy("tree", "node").applyInPandas(_close_pairs(least), "a long, b long, spans boolean")
-        links = found if links is None else links.unionByName(found)
-    links = steps.keep(links.groupBy("a", "b").agg(F.max("spans").alias("spans")))
-
-    copies = distinct.select("id", "copies")
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.join(copies, both["b"] == copies["id"]).groupBy("a").agg(F.sum("copies").alias("near"))
-    labels = connected(steps, links.where("spans").select("a", "b"))
-    known = distinct.select("content", "id", "least_id", "copies").join(near.withColumnRenamed("a", "id"), "id", "left").join(labels, "id", "left")
+    found = [leaf.groupBy("tree", "node").applyInPandas(_connecting(least), "a long, b long") for leaf in leaves]
+    labels = steps.keep(connected(steps, reduce(DataFrame.unionByName, found)))
+    near = steps.keep(_near_rows(steps, distinct, labels, least))
+    known = distinct.select("content", "id", "least_id", "copies").join(near, "id", "left").join(labels, "id", "left")
     known = steps.keep(known.withColumn("label", F.coalesce("label", "id")))
     least_ids = steps.keep(known.groupBy("label").agg(F.min("least_id").alias("component_id")))
     known = steps.keep(
-        known.join(least_ids, "label").select("content", "component_id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
+        known.join(least_ids, "label").select("content", "component_id", (F.coalesce("near", "copies") - 1).alias("n_links"))
     )
     own = F.when(F.col("content").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return rows.drop("vector").join(known, "content", "left").select(

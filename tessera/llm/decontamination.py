@@ -17,18 +17,24 @@ from tessera.session import ship_package
 
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK = 8_000_000
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
 _WORD = re.compile(r"[^\W_]+")
+_WORD_OR_SIGN = re.compile(rf"[^\W_{_UNSPACED}]+|(?=[^\W_])[{_UNSPACED}]")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LEAKS = "array<struct<item_id: long, coverage: double, matched_words: long, tiles: long>>"
 
 
 def words_of(text: str) -> list[str]:
-    """Letters and digits in lower case; marks and spacing don't count."""
-    return _WORD.findall(text.lower())
+    """Letters and digits in lower case; marks and spacing don't count.
+
+    In scripts without spaces each character is a word.
+    """
+    return (_WORD if text.isascii() else _WORD_OR_SIGN).findall(text.lower())
 
 
 class Passages:
-    """The items of one block, with every run of ``tile`` words as a seed."""
+    """The items of one block, with every run of ``tile`` words as a seed; shorter items are one seed each."""
 
     def __init__(self, items: list[tuple[int, str]], tile: int, percent: int) -> None:
         self._tile, self._percent = tile, percent
@@ -36,41 +42,49 @@ class Passages:
         self._number = {w: k for k, w in enumerate(sorted(set().union(*texts)), start=1)}
         self._ids = [item_id for item_id, _ in items]
         self._lengths = np.array([len(t) for t in texts], np.int64)
-        seeds = [self._runs(self._numbers(t)) for t in texts]
+        seeds = [self._runs(self._numbers(t), tile) for t in texts]
         hashes = np.concatenate([h for h, _ in seeds]) if seeds else np.empty(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self._hash = hashes[order]
         self._item = np.repeat(np.arange(len(items)), [len(at) for _, at in seeds])[order]
         self._at = np.concatenate([at for _, at in seeds])[order] if seeds else np.empty(0, np.int64)
+        self._short = {}
+        for size in range(1, tile):
+            if len(own := np.flatnonzero(self._lengths == size)):
+                self._short[size] = own, np.concatenate([self._runs(self._numbers(texts[k]), size)[0] for k in own])
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self._number.get, words, repeat(0)), np.uint64, len(words))
 
-    def _runs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each run of words that the block knows, and where it starts."""
-        n = len(numbers) - self._tile + 1
+    def _runs(self, numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each run of ``size`` words that the block knows, and where it starts."""
+        n = len(numbers) - size + 1
         if n <= 0:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         known = np.cumsum(np.r_[0, numbers != 0])
-        at = np.flatnonzero(known[self._tile :] - known[: n] == self._tile)
+        at = np.flatnonzero(known[size:] - known[:n] == size)
         value = np.zeros(len(at), np.uint64)
-        for k in range(self._tile):
+        for k in range(size):
             value = value * _ODD + numbers[at + k]
         return value, at
 
     def leaks(self, text: str) -> list[tuple[int, float, int, int]]:
         """The items that the text covers: id, share of words, words and tiles."""
-        value, at = self._runs(self._numbers(words_of(text)))
+        numbers = self._numbers(words_of(text))
+        found = []
+        for size, (items, hashes) in self._short.items():
+            held = items[np.isin(hashes, self._runs(numbers, size)[0])]
+            found += [(self._ids[k], 1.0, size, 1) for k in held.tolist()]
+        value, at = self._runs(numbers, self._tile)
         first = np.searchsorted(self._hash, value)
         last = np.searchsorted(self._hash, value, side="right")
         count = last - first
         hits = np.flatnonzero(count)
         if not len(hits):
-            return []
+            return found
         count = count[hits]
         seed = np.repeat(first[hits] - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
         item, here, there = self._item[seed], self._at[seed], np.repeat(at[hits], count)
-        found = []
         for k in np.unique(item).tolist():
             own = item == k
             need = self._percent * self._lengths[k]
@@ -131,11 +145,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tile: int = 5, percent: in
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.  Runs of
     at least ``tile`` common words are marked, the longest first, and an item counts as
     leaked when they cover ``percent`` of its words: ``coverage``, ``matched_words``, ``tiles``.
+    An item of fewer than ``tile`` words is leaked where all of it stands in one run, so an
+    item of one word is found in every document that has the word.  In scripts without
+    spaces each character counts as a word.
 
     The benchmark is taken in blocks of ``BLOCK`` characters, each sent to all tasks for
     one pass over the documents, so that its size is bounded by disk alone.  Null and
-    empty texts, and items of fewer than ``tile`` words, give no rows.  Repeated
-    documents each give their rows; repeated items count once.
+    empty texts, and items without words, give no rows.  Repeated documents each give
+    their rows; repeated items count once.
     """
     found = [
         docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.inline(leaks))

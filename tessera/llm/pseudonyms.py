@@ -4,7 +4,8 @@ Card numbers, phone and social security numbers, network and mail addresses, dat
 hexadecimal secrets are replaced by others of the same form: a keyed Feistel network
 permutes all values of a format, so that equal values get equal pseudonyms in every
 document and different values stay different.  Card numbers keep a valid check digit,
-network addresses their range, and dates stay dates.  Numbers that only look like one of
+network addresses their range, and dates stay dates.  A phone number's digits change
+alike with and without its country code.  Numbers that only look like one of
 these (a wrong check digit, a 13th month) aren't touched.  It is all column expressions.
 """
 
@@ -16,14 +17,19 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 CARD = r"\d(?:[ -]?\d){12,18}"
 PHONE = r"\+\d{1,3}[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{4}"
+#: National forms: (212) 555-0100 and the like, and numbers of 9 to 11 digits in groups that start with a trunk zero.
+NATIONAL = (
+    r"(?:(?:1[ .-]?)?(?:\([2-9]\d{2}\)[ .-]?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}"
+    r"|(?=\(?\d(?:[ ()/-]{0,2}\d){8,10}(?![ /-]?\d))(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ /-])\d{2,8}(?:[ -]\d{2,4}){0,3}(?![ /-]?\d))"
+)
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 NETWORK = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST = r"\d{2}[/.]\d{2}[/.]\d{4}"
 SECRET = r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})"
 MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-_NUMBERS = "|".join([DATE, DAY_FIRST, SOCIAL, NETWORK, SECRET, CARD])
-FOUND = rf"(?<![A-Za-z0-9._%+-])(?:{MAIL}|(?:{_NUMBERS})(?![A-Za-z0-9]|[.-]\d))|{PHONE}(?!\d)"
+_NUMBERS = "|".join([DATE, DAY_FIRST, SOCIAL, NETWORK, SECRET, NATIONAL, CARD])
+FOUND = rf"(?<![A-Za-z0-9._%+-]){MAIL}|(?<![A-Za-z0-9]|\d[._%+-])(?:{_NUMBERS})(?![A-Za-z0-9]|[.-]\d)|{PHONE}(?!\d)"
 #: Dates are permuted among the 280 * 280 days from this one on, up to August 2104.
 FIRST_DAY = "1890-01-01"
 SIDE = 280
@@ -130,7 +136,7 @@ def pseudonym(found: Column, key: str) -> Column:
     whole = lambda pattern: found.rlike(f"^{pattern}$")
     digits = F.regexp_replace(found, r"\D", "")
     user, host = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
-    country = F.regexp_extract(found, r"^\+\d{1,3}(?=\D)|^\+\d{1,3}(?=\d{10}$)", 0)
+    country = F.regexp_extract(found, r"^\+\d{1,3}(?=\D)|^\+\d{1,3}(?=\d{10}$)|^\(?0|^1", 0)
     rest = F.substr(found, F.length(country) + 1)
     subscriber = _bound(_letters(key, F.regexp_replace(rest, r"\D", "")), lambda d: _refilled(rest, d))
     return (
@@ -142,6 +148,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(SOCIAL), _bound(_letters(key, digits), lambda d: _refilled(found, d)))
         .when(whole(NETWORK), _address(key, found))
         .when(whole(SECRET), _letters(key, found, letters=6))
+        .when(whole(NATIONAL), F.concat(country, subscriber))
         .otherwise(_card(key, found))
     )
 

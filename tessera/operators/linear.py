@@ -187,7 +187,7 @@ def single_pass(
     )
 
 
-# ---- fit to convergence with parameter mixing -------------------------------------------------
+# ---- fit to convergence on a bounded sample ---------------------------------------------------
 
 
 def fit_sample(rows: DataFrame, id_col: str, limit: int = FIT_ROWS) -> DataFrame:

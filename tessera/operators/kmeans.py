@@ -11,6 +11,7 @@ rows ever seen become the centroids and move nothing.
   ``(1-a)^n c + sum_r a (1-a)^(n-r) x_r``.  The sum is folded per
   range partition of (cluster, order) and the partial sums are combined with
   their suffix counts, so no cluster is ever gathered in one task.
+* ``batch_fit`` trains a model that way over all rows at once.
 * ``recurrence`` is the exact per-row algorithm (each row sees the centroids the
   previous row left), run per key with :mod:`tessera.operators.ordered`.
 """
@@ -229,6 +230,39 @@ def batch_update(
     )
 
 
+def batch_fit(
+    rows: DataFrame,
+    state: DataFrame | None = None,
+    k: int = K,
+    alpha: float = ALPHA,
+    order: str = "image_id",
+    vector: str = "pixels",
+) -> DataFrame:
+    """Train one model, or continue ``state``, with all rows assigned in parallel.
+
+    ``state`` and the result have cluster, centroid, n_updates.  The first rows by
+    ``order`` fill the clusters that ``state`` lacks and move nothing; all later
+    rows go to the nearest centroid as it was before any of them moved it.
+    """
+    spark = rows.sparkSession
+    schema = T.StructType(KMEANS_STATE_FIELDS)
+    start = [] if state is None else state.select(schema.fieldNames()).collect()
+    if len(start) < k:
+        first = rows.select(order).distinct().orderBy(order).limit(k - len(start))
+        picked = rows.join(F.broadcast(first), order, "left_semi").dropDuplicates([order])
+        seeds = seed(picked, k - len(start), order).select(
+            F.col("cluster") + len(start), F.col(vector).cast("array<double>"), F.lit(0).cast("long")
+        )
+        start += seeds.collect()
+        rows = rows.join(F.broadcast(first), order, "left_anti")
+    start = spark.createDataFrame([tuple(r) for r in start], schema)
+    assigned = assign(rows, centroid_model(start, "centroid"), vector)
+    moved = batch_update(assigned, start, alpha, order, vector)
+    return moved.join(start.select("cluster", "n_updates"), "cluster").select(
+        "cluster", "centroid", (F.col("n_updates") + F.col("n_assigned")).alias("n_updates")
+    )
+
+
 def latest_per_cluster(assigned: DataFrame, horizon: int, order: str = "image_id") -> DataFrame:
     """Keep each cluster's latest ``horizon`` rows by order.
 

@@ -456,14 +456,23 @@ class KMeansVersions:
         )
         self.store.write_kmeans(state.select("cluster", "centroid"), k, alpha, version=version)
 
-    def advance(self, rows: DataFrame, batch_id: int, k: int = kmeans.K, alpha: float = kmeans.ALPHA) -> None:
-        """Continue the newest earlier version over ``rows`` in arrival order; save as batch+1."""
+    def advance(
+        self, rows: DataFrame, batch_id: int, k: int = kmeans.K, alpha: float = kmeans.ALPHA, exact: bool = True
+    ) -> None:
+        """Continue the newest earlier version over ``rows`` in arrival order; save as batch+1.
+
+        Unless ``exact``, all rows are assigned in parallel, against the earlier version.
+        """
         prev = _latest_before(self.store, "kmeans", batch_id)
         state = self.state(prev) if prev is not None else None
-        new = kmeans.recurrence(
-            self.store.spark, rows, f"{self.work}/batch={batch_id}", order=ARRIVAL, k=k, alpha=alpha,
-            initial_state=state,
-        )
+        if exact:
+            new = kmeans.recurrence(
+                self.store.spark, rows, f"{self.work}/batch={batch_id}", order=ARRIVAL, k=k, alpha=alpha,
+                initial_state=state,
+            )
+        else:
+            arrived = rows.select(F.struct(*ARRIVAL).alias("arrival"), "pixels")
+            new = kmeans.batch_fit(arrived, state, k, alpha, order="arrival")
         path = f"{self.work}/state/batch={batch_id}"
         new.write.mode("overwrite").parquet(path)
         self.save(self.store.spark.read.parquet(path), batch_id + 1, k, alpha)
@@ -624,7 +633,7 @@ def run_training(
             if settings is not None and not rows.isEmpty():
                 _linear_step(spark, store, rows, settings, batch_id, f"{work}/linear", fresh=fresh)
             rows.unpersist()
-            clusters.advance(examples.select(*ARRIVAL, "pixels"), batch_id)
+            clusters.advance(examples.select(*ARRIVAL, "pixels"), batch_id, exact=False)
         finally:
             examples.unpersist()
 

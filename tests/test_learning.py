@@ -251,3 +251,24 @@ def test_single_pass_in_pieces_matches_one_piece(spark):
     for k in range(10):
         assert np.allclose(got[k]["w"], lm.weights()[k], rtol=1e-10, atol=1e-12)
         assert got[k]["t"] == 61
+
+
+def test_kmeans_batch_fit_continues_and_counts_copies_once(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((90, 5)) * 10
+    table = spark.createDataFrame([(k // 10, k % 10, v.tolist()) for k, v in enumerate(x)], "a long, b long, pixels array<double>")
+    rows = table.union(table.where("b = 3")).selectExpr("struct(a, b) as at", "pixels")
+    parts = [rows.where("at.a = 0 and at.b < 2"), rows.where("at.a < 5 and (at.a > 0 or at.b > 1)"), rows.where("at.a >= 5")]
+    state, centroids, counts = None, np.empty((0, 5)), np.zeros(4, int)
+    for part, own in zip(parts, (x[:2], x[2:50], x[50:]), strict=True):
+        state = kmeans.batch_fit(part, state, k=4, order="at")
+        missing = 4 - len(centroids)
+        centroids = np.vstack([centroids, own[:missing]])
+        start = centroids.copy()
+        for v in own[missing:]:
+            j = np.linalg.norm(start - v, axis=1).argmin()
+            centroids[j] += 0.1 * (v - centroids[j])
+            counts[j] += 1
+        got = state.orderBy("cluster").collect()
+        assert [r["n_updates"] for r in got] == counts[: len(got)].tolist()
+        assert np.allclose([r["centroid"] for r in got], centroids)

@@ -23,6 +23,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.bpe import PRE_TOKEN, byte_letters, merges, special_tokens
 from tessera.llm.storage import Steps
@@ -49,6 +50,8 @@ def token_ids(tokenizer_json: str) -> Callable[[str], bytes]:
 
     Special strings inside a text are single tokens.  The vocabulary's merges must be
     in the order of its ids, as they are in every file that a byte-level trainer writes.
+    A text that the fast encoder refuses, such as one with a million spaces in a row, goes
+    to the library that the vocabulary file belongs to.
     """
     ids = json.loads(tokenizer_json)["model"]["vocab"]
     merged = [ids[a + b] for a, b in merges(tokenizer_json)]
@@ -58,7 +61,16 @@ def token_ids(tokenizer_json: str) -> Callable[[str], bytes]:
     special = special_tokens(tokenizer_json)
     ranks = {bytes(map(byte_of.__getitem__, token)): k for token, k in ids.items() if token not in special}
     encoding = tiktoken.Encoding("corpus", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: np.array(encoding.encode(text, allowed_special="all", disallowed_special=()), "<u4").tobytes()
+    library = Tokenizer.from_str(tokenizer_json)
+
+    def ids_of(text: str) -> bytes:
+        try:
+            found = encoding.encode(text, allowed_special="all", disallowed_special=())
+        except ValueError:
+            found = library.encode(text, add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
+
+    return ids_of
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:

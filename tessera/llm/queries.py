@@ -10,9 +10,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tessera.llm import decontamination, embedding_dedup, line_dedup, near_dup, packing, page_text, pseudonyms, quality, repeated_strings, token_counts
-from tessera.workspace import table_path
+from pyspark.sql import functions as F
+
+from tessera.llm import (
+    decontamination,
+    embedding_dedup,
+    hard_negatives,
+    line_dedup,
+    near_dup,
+    packing,
+    page_text,
+    periodic_runs,
+    pseudonyms,
+    quality,
+    repeated_strings,
+    token_counts,
+    token_files,
+)
+from tessera.workspace import new_run_dir, table_path
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -73,3 +88,33 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def unrepeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere."""
     return repeated_strings.without_repeated_strings(_table(spark, tables, "documents"), size=200)
+
+
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents to files, and list what the files hold of each."""
+    folder = new_run_dir(spark, "token_files")
+    token_files.write(_table(spark, tables, "documents"), _vocabulary(), folder, end_id=2)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return token_files.read(spark, folder).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of ``docs`` in short: how many, the longest, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs, times=4, words=6)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def anchor_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth of the ``vectors``."""
+    return hard_negatives.hard_negatives(vectors, lambda vec_id: vec_id % 50 == 0, positives=5, negatives=3, between=(50, 95))

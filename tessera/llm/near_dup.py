@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected
 from tessera.llm.storage import Steps
+from tessera.llm.touched import split_touched
 from tessera.session import ship_package
 
 BINS = 128
@@ -91,7 +92,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long"), F.xxhash64("text").alias("sign"), "text").mapInPandas(sketch, _SKETCH)
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+def _full_sets(steps: Steps, docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``(id, n, shingles)`` of the distinct texts in ``wanted`` (``content``, ``id``, ``some_doc``)."""
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,10 +102,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 {"content": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]}
             )
 
-    rows = docs.select(docs["doc_id"].cast("long").alias("some_doc"), "text")
-    holders = wanted.select(F.col("some_doc").alias("wanted_doc")).distinct()
-    rows = rows.join(holders, F.col("some_doc").eqNullSafe(F.col("wanted_doc")), "left_semi").select("text")
-    sets = rows.mapInPandas(full, "content binary, shingles array<long>").dropDuplicates(["content"])
+    rows = docs.select(docs["doc_id"].cast("long").alias("some_doc"), "text").withColumn("mark", F.xxhash64("some_doc"))
+    rows, _ = split_touched(steps, rows, wanted.select(F.xxhash64("some_doc").alias("mark")))
+    sets = rows.select("text").mapInPandas(full, "content binary, shingles array<long>").dropDuplicates(["content"])
     return sets.join(wanted.select("content", "id"), "content").select("id", F.size("shingles").alias("n"), "shingles")
 
 
@@ -123,12 +123,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _between_blocks(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links between the texts of two blocks, or within one, that different stars hold."""
+        """Links that connect the stars of two blocks, or of one, as far as all links do."""
         rows = rows.sort_values("block", kind="stable")
         size = rows["shingles"].map(len).to_numpy()
         code = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
         start = np.cumsum(size) - size
-        label, block, ids = (rows[c].to_numpy() for c in ("label", "block", "id"))
+        block, ids = (rows[c].to_numpy() for c in ("block", "id"))
+        star = np.unique(rows["label"], return_inverse=True)[1]
         found = []
         for k in np.flatnonzero(block == block[0]):
             after = k + 1 if block[-1] == block[0] else int(np.searchsorted(block, block[-1]))
@@ -137,8 +138,10 @@ def _between_blocks(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             own = np.zeros(code.max() + 1, np.int64)
             own[code[start[k] : start[k] + size[k]]] = 1
             common = np.add.reduceat(own[code[start[after] :]], start[after:] - start[after])
-            near = (100 * common >= percent * (size[k] + size[after:] - common)) & (label[after:] != label[k])
-            found += [(ids[k], other) for other in ids[after:][near]]
+            near = (100 * common >= percent * (size[k] + size[after:] - common)) & (star[after:] != star[k])
+            joined, first = np.unique(star[after:][near], return_index=True)
+            found += [(ids[k], other) for other in ids[after:][near][first]]
+            star[np.isin(star, joined)] = star[k]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return compare
@@ -171,7 +174,7 @@ def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shared = steps.keep(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = steps.keep(members.join(shared, "bucket"))
     wanted = texts.join(members.select("id").distinct(), "id").select("content", "id", "some_doc")
-    sets = steps.keep(_full_sets(docs, wanted, words))
+    sets = steps.keep(_full_sets(steps, docs, steps.keep(wanted), words))
 
     holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
     alone = holders.where("id = last").groupBy("id").agg(F.count("*").alias("alone"))
@@ -229,8 +232,13 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Of each group the document with the smallest ``doc_id`` stays, and of rows that
     repeat both id and text, one.  See ``near_duplicates``.
     """
-    left_out = _groups(docs, words, percent).where("not kept").select(F.col("doc_id").alias("out_id"), F.col("sign").alias("out_sign")).distinct()
-    left_out = Steps(docs.sparkSession, "near_copies_left_out").keep(left_out)
-    rows = docs.select(docs["doc_id"].alias("row_id"), F.xxhash64("text").alias("row_sign"), F.struct("*").alias("row"))
-    same = F.col("row_id").cast("long").eqNullSafe(F.col("out_id")) & (F.col("row_sign") == F.col("out_sign"))
-    return rows.join(left_out, same, "left_anti").dropDuplicates(["row_id", "row_sign"]).select("row.*")
+    steps = Steps(docs.sparkSession, "near_copies_left_out")
+    groups = _groups(docs, words, percent).groupBy(F.col("doc_id").alias("found_id"), F.col("sign").alias("found_sign"))
+    found = groups.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies")).where("not kept or copies > 1")
+    found = steps.keep(found.withColumn("mark", F.xxhash64("found_id", "found_sign")))
+    row_id = docs["doc_id"].cast("long").alias("row_id")
+    rows = docs.select(row_id, F.xxhash64("text").alias("row_sign"), F.struct("*").alias("row"))
+    touched, others = split_touched(steps, rows.withColumn("mark", F.xxhash64("row_id", "row_sign")), found)
+    same = F.col("row_id").eqNullSafe(F.col("found_id")) & (F.col("row_sign") == F.col("found_sign"))
+    touched = touched.join(found.drop("mark"), same, "left").where("kept is null or kept").dropDuplicates(["row_id", "row_sign"])
+    return touched.select("row.*").unionByName(others.select("row.*"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import Steps
+from tessera.llm.touched import split_touched
 
 #: Words that a run must have before its repetitions go.
 RUN_WORDS = 50
@@ -67,8 +68,8 @@ def _windows(lines: DataFrame, words: int) -> DataFrame:
 def without_repeated_runs(docs: DataFrame, words: int = RUN_WORDS) -> DataFrame:
     """``docs``, all columns, with repeated runs of lines cut from ``text``, and ``n_lines_removed``.
 
-    The earliest occurrence stays: documents go by ``doc_id``, those without an id first,
-    then by line.  Lines are compared without the spaces around them; words are what
+    The earliest occurrence stays, also where the next one overlaps it: documents go by
+    ``doc_id``, those without an id first, then by line.  Lines are compared without the spaces around them; words are what
     spaces part.  Blank lines count for nothing and go when they lie inside a removed
     window.  Rows with equal id and text are one document and lose the same lines.  A
     text that is null or has nothing to remove stays as it is, and one that repeats
@@ -79,17 +80,27 @@ def without_repeated_runs(docs: DataFrame, words: int = RUN_WORDS) -> DataFrame:
     places = windows.groupBy("fingerprint").agg(F.min("place").alias("one"), F.max("place").alias("other"))
     recurring = steps.keep(places.where("one < other").select("fingerprint"))
     seeds = steps.keep(windows.join(recurring, "fingerprint", "left_semi").drop("fingerprint", "place"))
-    place = F.struct(*_KEY, "first")
+    place = F.struct(*_KEY, "first", "last")
     earliest = steps.keep(
         seeds.groupBy("content", "content2").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest").drop("latest")
     )
     later = seeds.join(earliest, ["content", "content2"]).where(place > F.col("earliest"))
-    removed = later.select(*_KEY, F.explode(F.sequence("first", "last")).alias("line")).groupBy(*_KEY).agg(F.collect_set("line").alias("removed"))
+    own = F.struct("earliest.doc", "earliest.sign").eqNullSafe(F.struct(*_KEY))
+    begin = F.when(own, F.greatest("first", F.col("earliest.last") + 1)).otherwise(F.col("first"))
+    removed = later.select(*_KEY, F.explode(F.sequence(begin, "last")).alias("line")).groupBy(*_KEY).agg(F.collect_set("line").alias("removed"))
 
-    names = docs.columns
-    marked = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("row_sign"))
-    same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("doc")) & (F.col("row_sign") == F.col("sign"))
-    marked = marked.join(steps.keep(removed), same, "left")
+    removed = steps.keep(removed.withColumn("mark", F.xxhash64(*_KEY)))
+    for table in (windows, recurring, seeds, earliest):
+        steps.drop(table)
+
+    doc = docs["doc_id"].cast("long").alias("doc")
+    rows = docs.select(F.struct("*").alias("row"), doc, F.xxhash64("text").alias("sign")).withColumn("mark", F.xxhash64(*_KEY))
+    touched, others = split_touched(steps, rows, removed)
+    # A merge join at every size: the texts to cut are few, and the table of lines has no size bound.
+    removed = removed.select(*[F.col(c).alias(f"removed_{c}") for c in _KEY], "removed").hint("merge")
+    same = F.col("doc").eqNullSafe(F.col("removed_doc")) & (F.col("sign") == F.col("removed_sign"))
+    touched = touched.join(removed, same, "left").select("row", "removed")
+    marked = touched.unionByName(others.select("row", F.lit(None).cast("array<int>").alias("removed")))
     rest = F.transform(
         F.array(_lines(F.col("row.text"))),
         lambda lines: F.array_join(
@@ -97,5 +108,5 @@ def without_repeated_runs(docs: DataFrame, words: int = RUN_WORDS) -> DataFrame:
         ),
     )[0]
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rest)
-    others = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in names if c != "n_lines_removed"]
-    return marked.select(*others, F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_lines_removed"))
+    columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "n_lines_removed"]
+    return marked.select(*columns, F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_lines_removed"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.near_dup import mixed
 from tessera.llm.storage import Steps
+from tessera.llm.touched import split_touched
 from tessera.session import ship_package
 
 ANCHOR = 64
@@ -122,7 +123,7 @@ def _runs(rows: DataFrame, size: int, anchors_only: bool) -> DataFrame:
     return rows.mapInPandas(scan, "doc_id long, sign long, start long, windows int, anchor long, kind long")
 
 
-def _windows(rows: DataFrame, samples: DataFrame, size: int) -> DataFrame:
+def _windows(steps: Steps, rows: DataFrame, samples: DataFrame, size: int) -> DataFrame:
     """The hash of every window in the sample run of each kind."""
 
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,8 +137,9 @@ def _windows(rows: DataFrame, samples: DataFrame, size: int) -> DataFrame:
                 yield pd.DataFrame(columns | {"place": place, "window": np.concatenate(hashes).view(np.int64)})
 
     run = F.struct("start", "windows", "anchor", "kind", "copies")
-    by_text = samples.groupBy(*_KEY).agg(F.collect_list(run).alias("runs"))
-    texts = _with(rows, by_text, "inner").dropDuplicates(_KEY)
+    by_text = steps.keep(samples.groupBy(*_KEY).agg(F.collect_list(run).alias("runs")).withColumn("mark", F.xxhash64(*_KEY)))
+    touched, _ = split_touched(steps, rows, by_text)
+    texts = _with(touched, by_text.drop("mark"), "inner").dropDuplicates(_KEY)
     return texts.select("text", "runs").mapInPandas(single, "anchor long, kind long, copies long, place int, window long")
 
 
@@ -186,19 +188,22 @@ def without_repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
     ship_package(spark)
     steps = Steps(spark, "repeated_strings")
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("doc_id", F.xxhash64("text").alias("sign"), "text")
+    rows = rows.withColumn("sign", F.xxhash64("text")).withColumn("mark", F.xxhash64(*_KEY))
     shared = steps.keep(_runs(rows, size, True).groupBy("anchor").count().where("count > 1").select("anchor"))
     runs = steps.keep(_runs(rows, size, False).join(shared, "anchor"))
+    steps.drop(shared)
 
     kinds = steps.keep(
         runs.groupBy("anchor", "kind").agg(F.count("*").alias("copies"), F.min(F.struct(*_KEY, "start", "windows")).alias("sample"))
     )
     edges = steps.keep(kinds.groupBy("anchor").count().where("count > 1").select("anchor"))
     samples = kinds.join(edges, "anchor").select("sample.*", "anchor", "kind", "copies")
-    windows = steps.keep(_windows(rows, samples, size))
+    windows = steps.keep(_windows(steps, rows, samples, size))
     recurring = steps.keep(windows.groupBy("anchor", "window").agg(F.sum("copies").alias("copies")).where("copies > 1").drop("copies"))
     lone = windows.where("copies = 1").join(recurring, ["anchor", "window"])
     places = steps.keep(lone.groupBy("anchor", "kind").agg(F.sort_array(F.collect_list("place")).alias("places")))
+    for table in (edges, windows, recurring):
+        steps.drop(table)
 
     repeated = kinds.where("copies > 1").select("anchor", "kind", F.lit(None).cast("array<int>").alias("places")).unionByName(places)
     found = runs.join(steps.keep(repeated), ["anchor", "kind"]).select(
@@ -207,4 +212,9 @@ def without_repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
                              F.array(F.struct("start", F.col("windows").alias("count"))))).alias("span"),
     )
     spans = found.groupBy(*_KEY).agg(F.collect_list("span.start").alias("starts"), F.collect_list("span.count").alias("counts"))
-    return _cut(_with(rows, spans, "left"), size)
+    spans = steps.keep(spans.withColumn("mark", F.xxhash64(*_KEY)))
+    for table in (kinds, places, runs):
+        steps.drop(table)
+    touched, others = split_touched(steps, rows, spans)
+    touched = _with(touched, spans.drop("mark"), "left")
+    return _cut(touched.unionByName(others, allowMissingColumns=True), size)

@@ -1,20 +1,24 @@
 """Linear one-vs-rest classifiers as Spark jobs: scoring, exact passes, fits.
 
-* ``predict`` scores rows against a handful of stored models.  Each row is
-  paired with each model name and equi-joined to the broadcast model table
-  (model-sized and size-checked), then ``w.x + b`` runs as built-in
-  higher-order functions; the prediction is the first class with the top score.
+* ``predict`` scores rows against any number of stored models, which are broadcast in
+  blocks of bounded size.
+* ``parallel_pass`` updates all models once with every row: shards of rows make the pass
+  side by side, and their weights are averaged.
 * ``single_pass`` is the exact sequential pass (one update per row in order),
   run in bounded pieces by :mod:`tessera.operators.ordered`.
 * ``fit`` trains to convergence, each model in a task of its own, on a sample of
-  bounded size that a hash of the row ids picks.
+  bounded size that a hash of the row ids picks; ``fit_in_parts`` fits parts of the rows
+  side by side and averages them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +32,8 @@ from tessera.sources.tables import PARAMS
 
 #: Labelled rows that a fit to convergence learns from at most: about 80 MB of features.
 FIT_ROWS = 10_000
+#: Rows that one shard of a parallel pass has on average.
+SHARD_ROWS = 2_000
 
 WEIGHT_FIELDS = [
     T.StructField("class", T.IntegerType()),
@@ -67,24 +73,37 @@ def predict(rows: DataFrame, models: DataFrame, features: str = "features") -> D
     """One row per input row and model: adds model, version and ``prediction``.
 
     ``models`` has one row per (model, version) with ``ws`` = array of
-    struct(class, w, b) in class order.  The weights are collected once (their
-    size is checked), broadcast, and each Arrow batch of rows is scored against
-    all models with one matrix product; the prediction is the first class with
-    the top score.
+    struct(class, w, b) in class order.  Models are taken in blocks of bounded size: the
+    weights of a block are collected and broadcast, and each Arrow batch of rows is scored
+    against all of them with one matrix product; the prediction is the first class
+    with the top score.
     """
-    # Models are bounded by construction (classes x width per model), so they are
-    # collected once and the bound is checked before anything is broadcast.
-    loaded = models.select("model", "version", "ws").collect()
-    total = sum(len(r["ws"]) * len(r["ws"][0]["w"]) for r in loaded if r["ws"])
-    if not model_side_fits_broadcast(total, 1):
-        raise ValueError(f"{total} weights are too many to broadcast; score with predict_exploded")
-    if not loaded:
+    weights = F.size("ws") * F.size(F.get("ws", F.lit(0))["w"])
+    sizes = models.select("model", "version", weights.alias("n")).orderBy("model", "version").collect()
+    blocks: list[list[tuple[str, int | None]]] = []
+    held = 0
+    for model, version, n in sizes:
+        if not blocks or not model_side_fits_broadcast(held + n, 1):
+            blocks.append([])
+            held = 0
+        blocks[-1].append((model, version))
+        held += n
+    if not blocks:
         return rows.select(
             "*",
             F.lit(None).cast("string").alias("model"),
             F.lit(None).cast("int").alias("version"),
             F.lit(None).cast("int").alias("prediction"),
         ).limit(0)
+    scored = []
+    for block in blocks:
+        in_block = F.struct("model", "version").isin([F.struct(F.lit(m), F.lit(v).cast("int")) for m, v in block])
+        part = models if len(blocks) == 1 else models.where(in_block)
+        scored.append(_predict_block(rows, part.select("model", "version", "ws").collect(), features))
+    return reduce(DataFrame.unionByName, scored)
+
+
+def _predict_block(rows: DataFrame, loaded: list[Row], features: str) -> DataFrame:
     w = np.stack([np.stack([np.asarray(c["w"], dtype=np.float64) for c in r["ws"]]) for r in loaded])
     b = np.stack([np.asarray([c["b"] for c in r["ws"]], dtype=np.float64) for r in loaded])
     fn = vec.linear_predictions(rows.sparkSession, w, b)
@@ -96,24 +115,6 @@ def predict(rows: DataFrame, models: DataFrame, features: str = "features") -> D
     )
 
 
-def predict_exploded(rows: DataFrame, weight_rows: DataFrame, id_cols: list[str], features: str = "features") -> DataFrame:
-    """Scoring for models too large to broadcast: join on feature position."""
-    x = rows.select(*id_cols, F.posexplode(features).alias("d", "x"))
-    w = weight_rows.select("model", "version", "class", "b", F.posexplode("w").alias("d", "wd"))
-    s = (
-        x.join(w, "d")
-        .groupBy(*id_cols, "model", "version", "class")
-        .agg((F.sum(F.col("x") * F.col("wd")) + F.first("b")).alias("score"))
-    )
-    best = s.groupBy(*id_cols, "model", "version").agg(
-        F.max(F.struct(F.col("score"), (-F.col("class")).alias("neg"))).alias("m")
-    )
-    return rows.join(
-        best.select(*id_cols, "model", "version", (-F.col("m.neg")).cast("int").alias("prediction")),
-        id_cols,
-    )
-
-
 # ---- helpers to move weights between pandas and Spark --------------------------------------
 
 
@@ -187,6 +188,129 @@ def single_pass(
     )
 
 
+# ---- passes and fits in parts whose weights are averaged -------------------------------------
+
+_PART_SCHEMA = "part_of long, model string, class int, w array<double>, b double, steps long, n long"
+
+
+def _weighted(part_of: int, lm: LinearModels, names: list[str], steps: int, n: int) -> pd.DataFrame:
+    """The weights of a trained part, times its rows."""
+    k = lm.n_classes
+    return pd.DataFrame(
+        {
+            "part_of": part_of,
+            "model": np.repeat(names, k),
+            "class": np.tile(np.arange(k, dtype=np.int32), len(names)),
+            "w": list(lm.weights() * n),
+            "b": lm.b * n,
+            "steps": steps,
+            "n": n,
+        }
+    )
+
+
+def _added(parts: pd.DataFrame) -> pd.DataFrame:
+    groups = parts.groupby(["part_of", "model", "class"], sort=False)
+    sums = groups.agg({"w": lambda w: np.sum(np.stack(w.to_numpy()), axis=0), "b": "sum", "steps": "max", "n": "sum"})
+    return sums.reset_index()
+
+
+def _average(parts: DataFrame) -> DataFrame:
+    """Mean weights by rows: added up within each task first, then across tasks."""
+
+    def add(batches):
+        total = None
+        for batch in batches:
+            total = _added(batch if total is None else pd.concat([total, batch]))
+        if total is not None:
+            yield total
+
+    sums = parts.mapInPandas(add, _PART_SCHEMA).groupBy("part_of", "model", "class").applyInPandas(_added, _PART_SCHEMA)
+    mean = F.transform("w", lambda v: v / F.col("n"))
+    return sums.select("part_of", "model", "class", mean.alias("w"), (F.col("b") / F.col("n")).alias("b"), "steps", "n")
+
+
+def parallel_pass(
+    rows: DataFrame,
+    settings: dict[str, Setting],
+    start: DataFrame,
+    order: list[str] | None = None,
+    features: str = "features",
+    dim: int = PLANE,
+    n_classes: int = NUM_CLASSES,
+    shard_rows: int = SHARD_ROWS,
+) -> DataFrame:
+    """Every model in ``settings`` updated once with every row; returns (model, class, w, b, t).
+
+    ``start`` holds (model, class, w, b, t) to continue from; models missing from it start
+    at zero.  A hash of ``order`` (columns that name a row; rows equal in them are copies
+    and count once) deals the rows to shards of some ``shard_rows``, so the result does
+    not depend on how ``rows`` is partitioned.  Each shard makes the pass in that
+    order, and the weights are averaged by the shards' rows; ``t`` grows by the rows
+    of the largest shard.  ``rows`` is read twice, so features should be written before.
+    """
+    order = order or ["image_id"]
+    names = list(settings)
+    ship_package(rows.sparkSession)
+    w, b, t = np.zeros((len(names), n_classes, dim)), np.zeros((len(names), n_classes)), np.ones((len(names), n_classes), np.int64)
+    for r in start.where(F.col("model").isin(names)).collect():
+        at = names.index(r["model"]), r["class"]
+        w[at], b[at], t[at] = r["w"], r["b"], r["t"]
+    n_rows = rows.count()
+    if not n_rows:
+        begun = [(m, c, w[k, c].tolist(), float(b[k, c]), int(t[k, c])) for k, m in enumerate(names) for c in range(n_classes)]
+        return rows.sparkSession.createDataFrame(begun, "model string, class int, w array<double>, b double, t long")
+    shared = rows.sparkSession.sparkContext.broadcast((w, b, t))
+
+    def train(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.drop_duplicates(order).sort_values(order)
+        lm = LinearModels([settings[m] for m in names], n_classes, dim)
+        lm.set_weights(*shared.value)
+        lm.partial_fit(_matrix(shard[features]), shard["label"].to_numpy())
+        return _weighted(0, lm, names, len(shard), len(shard))
+
+    shard = F.pmod(F.xxhash64(*order), F.lit(ceil(n_rows / shard_rows)))
+    trained = rows.select(*order, features, "label").groupBy(shard.alias("shard")).applyInPandas(train, _PART_SCHEMA)
+    steps = F.element_at(F.create_map(*[F.lit(x) for k, m in enumerate(names) for x in (m, int(t[k].max()))]), F.col("model"))
+    return _average(trained).select("model", "class", "w", "b", (steps + F.col("steps")).cast("long").alias("t"))
+
+
+def fit_in_parts(
+    rows: DataFrame,
+    settings: dict[str, Setting],
+    counts: list[int],
+    id_col: str = "image_id",
+    features: str = "features",
+    dim: int = PLANE,
+    n_classes: int = NUM_CLASSES,
+    fit_rows: int = FIT_ROWS,
+) -> DataFrame:
+    """Fits to convergence on parts of the rows, averaged: (part_of, model, class, w, b, steps, n).
+
+    For each number in ``counts``, a hash of the id deals the rows (one for each id) to that
+    many parts.  Each part is fitted from zero by itself, as ``fit`` does, and weighs as many
+    rows as it has, ``n`` in all; like there, at most ``fit_rows`` of a part are learned from.
+    """
+    ship_package(rows.sparkSession)
+    names = list(settings)
+    ids = rows.select(id_col, F.explode(F.array(*[F.lit(n) for n in counts])).alias("part_of"))
+    ids = ids.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), id_col), "part_of"))
+    own = Window.partitionBy("part_of", "part")
+    place = F.row_number().over(own.orderBy(F.xxhash64(id_col), id_col))
+    sizes = ids.groupBy("part_of", "part").agg(F.count("*").alias("n"))
+    chosen = ids.withColumn("place", place).where(F.col("place") <= fit_rows).drop("place").join(F.broadcast(sizes), ["part_of", "part"])
+
+    def train(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(id_col, kind="stable")
+        lm = LinearModels([settings[m] for m in names], n_classes, dim)
+        epochs = lm.fit(_matrix(part[features]), part["label"].to_numpy())
+        return _weighted(int(part["part_of"].iloc[0]), lm, names, int(epochs.max()) * len(part), int(part["n"].iloc[0]))
+
+    dealt = rows.select(id_col, features, "label").join(chosen, id_col)
+    groups = spread_groups(dealt, ["part_of", "part"], sum(counts)).groupBy("part_of", "part")
+    return _average(groups.applyInPandas(train, _PART_SCHEMA))
+
+
 # ---- fit to convergence on a bounded sample ---------------------------------------------------
 
 

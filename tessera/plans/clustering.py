@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import vectorized as vec
 from tessera.functions.images import valid_label
 from tessera.operators import kmeans
 from tessera.plans.rows import images, in_split, one_per_id, usable
@@ -12,6 +14,9 @@ from tessera.sources.model_store import ModelStore
 from tessera.sources.sinks import read_assignments, write_assignments
 from tessera.workspace import new_run_dir
 
+#: Stored versions whose centroids are sent to all tasks at once: some 25 MB at ten clusters each.
+VERSIONS_AT_ONCE = 100
+
 
 def train_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable training images; labels ignored, flat images included."""
@@ -125,3 +130,59 @@ def assignments_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "assignments")
     write_assignments(assigned, out)
     return read_assignments(spark, out)
+
+
+def match_with_labels(assigned: DataFrame) -> DataFrame:
+    """How well clusters match labels, per version, from rows of version, cluster, distance and label.
+
+    ``purity`` is the share of rows with their cluster's most frequent label, and
+    ``adjusted_rand`` the agreement over pairs of rows beyond chance, null where chance
+    leaves nothing to agree on.  Both ignore how clusters are numbered.
+    """
+    def pairs(n: str) -> Column:
+        return F.sum(F.col(n).cast("double") * (F.col(n) - 1) / 2)
+
+    cells = assigned.groupBy("version", "cluster", "label").agg(F.count("*").alias("n"), F.sum("distance").alias("distance"))
+    clusters = cells.groupBy("version", "cluster").agg(
+        F.sum("n").alias("size"), F.max("n").alias("most"), F.sum("distance").alias("distance"), pairs("n").alias("both")
+    )
+    clusters = clusters.groupBy("version").agg(
+        F.sum("size").alias("n_rows"), F.sum("most").alias("most"), F.sum("distance").alias("distance"),
+        F.sum("both").alias("both"), pairs("size").alias("in_cluster"),
+    )
+    labels = cells.groupBy("version", "label").agg(F.sum("n").alias("size")).groupBy("version").agg(pairs("size").alias("in_label"))
+    all_pairs = F.col("n_rows").cast("double") * (F.col("n_rows") - 1) / 2
+    chance = F.try_divide(F.col("in_cluster") * F.col("in_label"), all_pairs)
+    return clusters.join(labels, "version").select(
+        "version",
+        "n_rows",
+        (F.col("distance") / F.col("n_rows")).alias("mean_distance"),
+        (F.col("most") / F.col("n_rows")).alias("purity"),
+        F.try_divide(F.col("both") - chance, (F.col("in_cluster") + F.col("in_label")) / 2 - chance).alias("adjusted_rand"),
+    )
+
+
+def cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the clusters of every usable stored k-means version match the labels of the test images."""
+    store = ModelStore(spark, tables_dir)
+    stored = store.centroids().join(F.broadcast(store.usable_kmeans_versions()), ["model", "version"], "left_semi")
+    rows = in_split(usable(images(spark, tables_dir)), "test").filter(valid_label("label"))
+    assigned = None
+    sizes = stored.groupBy("version").agg(F.count("*").alias("k")).orderBy("version").collect()
+    for first in range(0, len(sizes), VERSIONS_AT_ONCE):
+        block = sizes[first : first + VERSIONS_AT_ONCE]
+        own = stored.where(F.col("version").isin([r["version"] for r in block])).orderBy("version", "cluster")
+        distances = vec.centroid_distances(spark, np.array([r["centroid"] for r in own.select("centroid").collect()]))
+        measured = one_per_id(rows.select("image_id", "label", distances(F.col("pixels")).alias("distances")))
+        begins = np.cumsum([0, *(r["k"] for r in block)]).tolist()
+        slices = [
+            F.struct(F.lit(r["version"]).alias("version"), F.slice("distances", begin + 1, r["k"]).alias("distances"))
+            for r, begin in zip(block, begins, strict=False)
+        ]
+        part = measured.select("label", F.explode(F.array(*slices)).alias("s")).select("label", "s.*")
+        nearest = F.array_min("distances")
+        part = part.select("version", (F.array_position("distances", nearest) - 1).alias("cluster"), nearest.alias("distance"), "label")
+        assigned = part if assigned is None else assigned.unionByName(part)
+    if assigned is None:
+        assigned = spark.createDataFrame([], "version int, cluster long, distance double, label int")
+    return match_with_labels(assigned)

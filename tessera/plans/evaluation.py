@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import linear, metrics
-from tessera.plans.rows import images, labelled, learning_rows, non_flat, one_per_id, usable
-from tessera.functions.images import preprocess
+from tessera.plans.rows import images, labelled, learning_rows, one_per_id, usable, with_features
 from tessera.sources.model_store import EXPORT_NAMES, ModelStore
 from tessera.workspace import new_run_dir
 
@@ -57,7 +56,7 @@ def archive_predictions(spark: SparkSession, tables_dir: str, extra: tuple[str,
 
 def linear_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction of every usable stored classifier for every usable non-flat image."""
-    rows = non_flat(usable(images(spark, tables_dir))).withColumn("features", preprocess("pixels"))
+    rows = with_features(usable(images(spark, tables_dir)))
     models = ModelStore(spark, tables_dir).classifier_models()
     out = new_run_dir(spark, "predictions")
     predictions(rows, models, ["image_id"]).write.mode("overwrite").parquet(out)
@@ -104,7 +103,7 @@ def metrics_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images whose label is probably wrong: every usable classifier predicts the same other class."""
-    rows = non_flat(labelled(usable(images(spark, tables_dir)))).withColumn("features", preprocess("pixels"))
+    rows = with_features(labelled(usable(images(spark, tables_dir))))
     models = ModelStore(spark, tables_dir).classifier_models()
     scored = linear.predict(rows.select("image_id", "source", "label", "features"), models)
     agreed = scored.groupBy("image_id").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.images import greyscale, norm_split, not_flat, preprocess, valid_label, valid_pixels
+from tessera.functions.images import norm_split, preprocess, valid_label, valid_pixels
 from tessera.session import spread_small_scan
 from tessera.sources.tables import read_table
 
@@ -33,24 +33,23 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.filter(valid_label("label"))
 
 
-def non_flat(df: DataFrame) -> DataFrame:
-    """Images whose grey values differ; planes of one colour each have no features either."""
-    return df.filter(not_flat(greyscale("pixels")))
+def with_features(df: DataFrame) -> DataFrame:
+    """Add ``features``, and leave out images whose grey values are all equal: they have none.
+
+    The features pass through a generator, across which Spark neither copies an expression
+    nor pushes a filter, so they are worked out once for each image.
+    """
+    return df.select("*", F.explode(F.array(preprocess("pixels"))).alias("features")).where("features is not null")
 
 
 def learning_rows(spark: SparkSession, tables_dir: str, split: str) -> DataFrame:
     """Usable, non-flat, labelled rows of one split, with ``features``."""
-    df = non_flat(labelled(in_split(usable(images(spark, tables_dir)), split)))
-    return df.withColumn("features", preprocess("pixels"))
+    return with_features(labelled(in_split(usable(images(spark, tables_dir)), split)))
 
 
 def one_per_id(df: DataFrame, key: str | list[str] = "image_id") -> DataFrame:
     return df.dropDuplicates([key] if isinstance(key, str) else key)
 
 
-def distinct_ids(df: DataFrame, key: str = "image_id") -> DataFrame:
-    return df.select(key).distinct()
-
-
 def count_distinct_ids(df: DataFrame, key: str = "image_id") -> int:
     return df.agg(F.count_distinct(key)).first()[0]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.images import preprocess
 from tessera.operators import kmeans, linear, metrics
+from tessera.plans.rows import with_features
 from tessera.sources import messages as wire
 from tessera.sources.model_store import ModelStore
 from tessera.sources.tables import read_table
@@ -40,11 +40,6 @@ def valid_examples(batch: DataFrame, keep=("msg_id", "channel", "received_at"))
     return wire.split_label(wire.valid_records(items)), wire.rejected(items)
 
 
-def with_features(examples: DataFrame) -> DataFrame:
-    """Non-flat records with their 1024 standardized grey features."""
-    return examples.withColumn("features", preprocess("pixels")).filter(F.col("features").isNotNull())
-
-
 def record_predictions(examples: DataFrame, models: DataFrame, keep=("msg_id", "pos", "label")) -> DataFrame:
     rows = with_features(examples).select(*keep, "features")
     return linear.predict(rows, models).select(*keep, "model", "version", "prediction")

@@ -179,6 +179,10 @@ class ModelStore:
         )
         return int(top or 0) + 1
 
+    def _is_committed(self, model: str, version: int | None) -> bool:
+        own = (F.col("model") == model) & (F.col("version") == version)
+        return version is not None and not self.committed().where(own).isEmpty()
+
     def _commit(self, model: str, version: int, run_id: str, rows_seen: int | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = [(model, version, run_id, "committed", now, now, rows_seen)]
@@ -197,7 +201,12 @@ class ModelStore:
         run_id: str | None = None,
         rows_seen: int | None = None,
     ) -> int:
-        """Write ``weights`` (class, w, b, t, params) as a version, then commit it."""
+        """Write ``weights`` (class, w, b, t, params) as a version, then commit it.
+
+        A version that is committed already stays as it is, so work done again changes nothing.
+        """
+        if self._is_committed(model, version):
+            return version
         version = version or self.next_version(model)
         path = f"{self._require_root()}/classifier_weights/model={model}/version={version}"
         weights.select("class", "w", "b", "t", "params").coalesce(1).write.mode(
@@ -215,7 +224,12 @@ class ModelStore:
         run_id: str | None = None,
         rows_seen: int | None = None,
     ) -> int:
-        """Write ``centroids`` (cluster, centroid) as a k-means version, then commit it."""
+        """Write ``centroids`` (cluster, centroid) as a k-means version, then commit it.
+
+        As with classifiers, a committed version stays as it is.
+        """
+        if self._is_committed(KMEANS, version):
+            return version
         version = version or self.next_version(KMEANS)
         path = f"{self._require_root()}/cluster_centroids/model={KMEANS}/version={version}"
         centroids.select(

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,27 +28,38 @@ from pyspark.sql import types as T
 from tessera.operators import kmeans, linear, metrics, tuning
 from tessera.operators.learners import FAMILIES, default_setting
 from tessera.plans import scoring
-from tessera.plans.rows import learning_rows, one_per_id
+from tessera.plans.rows import learning_rows, one_per_id, with_features
 from tessera.sources import messages as wire
 from tessera.sources.model_store import ModelStore
-from tessera.sources.sinks import read_assignments, write_assignments
+from tessera.sources.sinks import write_assignments
 from tessera.sources.tables import IMAGE_MESSAGES, read_table
 from tessera.workspace import new_run_dir, table_path
 
 ARRIVAL = ["received_at", "msg_id", "pos"]
 TRIGGER_INTERVAL = "5 seconds"
+TRIGGER_MS = 5000
 
 
 # ---- sources and running ------------------------------------------------------------------
 
 
+#: Bytes of message files that one micro-batch takes at most, but always one file.
+BYTES_PER_TRIGGER = 4 << 30
+
+
 def message_source(
-    spark: SparkSession, tables_dir: str, channel: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    channel: str | None = None,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BYTES_PER_TRIGGER,
 ) -> DataFrame:
-    """The ``image_messages`` table of a tables folder, read as a stream."""
+    """The ``image_messages`` table of a tables folder, read as a stream in batches of limited size."""
     reader = spark.readStream.schema(IMAGE_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     # As a pattern the path may name one file or a folder of parts; a plain path must be a folder.
     stream = reader.parquet(table_path(tables_dir, "image_messages").replace(".parquet", ".parque[t]"))
     return stream if channel is None else stream.filter(F.col("channel") == channel)
@@ -266,6 +278,17 @@ PREDICTION_SCHEMA = T.StructType(
     ]
 )
 
+TIMING_SCHEMA = T.StructType(
+    [
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("processing_ms", T.LongType()),
+        T.StructField("n_messages", T.LongType()),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("over_trigger", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 
 def metrics_as_text(metrics_rows: DataFrame) -> DataFrame:
     """A readable ``report`` per message and model: each metric under its heading, shares to four decimals."""
@@ -292,6 +315,7 @@ def run_scoring(
     clusters_out: bool = True,
     predictions_out: bool = False,
     reports_out: bool = False,
+    timings_out: bool = False,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> None:
     """Score each batch of score-channel messages with models loaded once.
@@ -299,10 +323,21 @@ def run_scoring(
     Writes per batch: ``rejects``; per-message metric bundles (``metrics``) and, on
     request, the same as readable text (``reports``);
     per-record cluster assignments (``clusters``) and their headerless CSV lines
-    (``assignments``); per-record predictions (``predictions``).
+    (``assignments``); per-record predictions (``predictions``) and, on request, how long
+    a batch took until they were written (``timings``).
     """
+    spark = source.sparkSession
+
+    def note_time(batch: DataFrame, batch_id: int, started_at: datetime) -> None:
+        took = max(1, round((datetime.now(timezone.utc) - started_at).total_seconds() * 1000))
+        written = spark.read.parquet(_batch_path(f"{out_dir}/predictions", batch_id))
+        n_records = written.select("msg_id", "pos").distinct().count()
+        row = [(started_at, took, batch.count(), n_records, took > TRIGGER_MS)]
+        timings = spark.createDataFrame(row, T.StructType(TIMING_SCHEMA.fields[:-1]))
+        timings.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/timings", batch_id))
 
     def score(batch: DataFrame, batch_id: int) -> None:
+        started_at = datetime.now(timezone.utc)
         examples, rejects = scoring.valid_examples(batch)
         examples = examples.persist()
         try:
@@ -311,6 +346,8 @@ def run_scoring(
                 preds = scoring.record_predictions(examples, models.classifiers).persist()
                 if predictions_out:
                     preds.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/predictions", batch_id))
+                if timings_out:
+                    note_time(batch, batch_id, started_at)
                 if metrics_out:
                     written = _batch_path(f"{out_dir}/metrics", batch_id)
                     metrics.bundle(preds, ["msg_id", "model", "version"]).select(
@@ -371,6 +408,15 @@ def stream_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_batches(spark, f"{out}/predictions", PREDICTION_SCHEMA).drop("batch_id")
 
 
+def stream_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each micro-batch of the score stream took against the five-second trigger."""
+    out = _score_run(
+        spark, tables_dir, "stream_lag", metrics_out=False, clusters_out=False, predictions_out=True, timings_out=True
+    )
+    timings = _read_batches(spark, f"{out}/timings", TIMING_SCHEMA)
+    return timings.select("batch_id", *TIMING_SCHEMA.fieldNames()[:-1])
+
+
 def run_cluster_label_counts(
     source: DataFrame, centroids: DataFrame, out_dir: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> None:
@@ -520,8 +566,12 @@ def _linear_step(
     batch_id: int,
     work: str,
     fresh: dict | None = None,
+    exact: bool = True,
 ) -> None:
-    """One exact pass per family over ``rows``, from the newest earlier version; save."""
+    """One pass per family over ``rows``, from the newest earlier version; save.
+
+    Unless ``exact``, shards of the rows make the pass side by side, all families at once.
+    """
     starts = []
     for family in settings:
         prev = _latest_before(store, family, batch_id)
@@ -532,9 +582,10 @@ def _linear_step(
     start = None
     for s in starts:
         start = s if start is None else start.unionByName(s)
-    state = linear.single_pass(
-        spark, rows, settings, f"{work}/batch={batch_id}", start=start, order=ARRIVAL
-    )
+    if exact:
+        state = linear.single_pass(spark, rows, settings, f"{work}/batch={batch_id}", start=start, order=ARRIVAL)
+    else:
+        state = linear.parallel_pass(rows, settings, start, order=ARRIVAL)
     path = f"{work}/state/batch={batch_id}"
     state.write.mode("overwrite").parquet(path)
     state = spark.read.parquet(path)
@@ -551,7 +602,7 @@ def run_linear_training(
     settings = {f: default_setting(f) for f in FAMILIES}
 
     def train(batch: DataFrame, batch_id: int) -> None:
-        rows = scoring.with_features(_ordered_examples(batch)).select(*ARRIVAL, "features", "label")
+        rows = with_features(_ordered_examples(batch)).select(*ARRIVAL, "features", "label")
         if rows.isEmpty():
             return
         _linear_step(spark, store, rows, settings, batch_id, work)
@@ -605,7 +656,8 @@ def run_training(
     The first such batch runs five-fold cross-validation over the grid, refits
     each family's best candidate on the batch, and then (as every later batch
     does) makes one pass over the batch.  K-means sees every valid record, flat
-    images included.  The chosen settings are written once to ``tuning``.
+    images included.  The chosen settings are written once to ``tuning``, and rejected
+    messages and records of every batch to ``rejects``.
     """
     spark = source.sparkSession
     tuning_dir = f"{work}/tuning"
@@ -621,17 +673,19 @@ def run_training(
         }
 
     def train(batch: DataFrame, batch_id: int) -> None:
-        examples = _ordered_examples(batch).persist()
+        examples, rejects = scoring.valid_examples(batch)
+        _quarantine(rejects, f"{work}/rejects", batch_id)
+        examples = examples.persist()
         try:
             if examples.isEmpty():
                 return
-            rows = scoring.with_features(examples).select(*ARRIVAL, "features", "label").persist()
+            rows = with_features(examples).select(*ARRIVAL, "features", "label").persist()
             settings = tuned_settings(batch_id)
             fresh = None
             if settings is None and not rows.isEmpty():
                 settings, fresh = _tune_on_batch(spark, rows, full_grid, batch_id, tuning_dir, f"{work}/cv")
             if settings is not None and not rows.isEmpty():
-                _linear_step(spark, store, rows, settings, batch_id, f"{work}/linear", fresh=fresh)
+                _linear_step(spark, store, rows, settings, batch_id, f"{work}/linear", fresh=fresh, exact=False)
             rows.unpersist()
             clusters.advance(examples.select(*ARRIVAL, "pixels"), batch_id, exact=False)
         finally:
@@ -734,8 +788,3 @@ class _LatestOnly:
                 F.array_sort(F.collect_list(F.struct("cluster", "centroid"))), lambda s: s["centroid"]
             ).alias("centroids"),
         )
-
-
-def assignments_of(spark: SparkSession, scoring_tables: str) -> DataFrame:
-    """The headerless cluster,label lines a scoring stream appended."""
-    return read_assignments(spark, f"{scoring_tables}/assignments")

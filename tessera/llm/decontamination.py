@@ -33,6 +33,12 @@ def words_of(text: str) -> list[str]:
     return (_WORD if text.isascii() else _WORD_OR_SIGN).findall(text.lower())
 
 
+def _spans(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all ranges from ``first`` to before ``last``, and how many each range has."""
+    count = last - first
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()), count
+
+
 class Passages:
     """The items of one block, with every run of ``tile`` words as a seed; shorter items are one seed each."""
 
@@ -76,29 +82,37 @@ class Passages:
             held = items[np.isin(hashes, self._runs(numbers, size)[0])]
             found += [(self._ids[k], 1.0, size, 1) for k in held.tolist()]
         value, at = self._runs(numbers, self._tile)
-        first = np.searchsorted(self._hash, value)
-        last = np.searchsorted(self._hash, value, side="right")
-        count = last - first
-        hits = np.flatnonzero(count)
-        if not len(hits):
-            return found
-        count = count[hits]
-        seed = np.repeat(first[hits] - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-        item, here, there = self._item[seed], self._at[seed], np.repeat(at[hits], count)
-        for k in np.unique(item).tolist():
-            own = item == k
-            need = self._percent * self._lengths[k]
-            if 100 * self._reach(here[own]) < need:
-                continue
-            words, tiles = self._tiling(here[own], there[own])
-            if 100 * words >= need:
+        by_value = np.argsort(value, kind="stable")
+        value, at = value[by_value], at[by_value]
+        seed = self._seeds_within_reach(value)
+        first = np.searchsorted(value, self._hash[seed])
+        places, times = _spans(first, np.searchsorted(value, self._hash[seed], side="right"))
+        item, here, there = np.repeat(self._item[seed], times), np.repeat(self._at[seed], times), at[places]
+        ends = np.flatnonzero(np.diff(item, append=-1)) + 1
+        for begin, end in zip([0, *ends[:-1]], ends, strict=False):
+            k = int(item[begin])
+            words, tiles = self._tiling(here[begin:end], there[begin:end])
+            if 100 * words >= self._percent * self._lengths[k]:
                 found.append((self._ids[k], words / int(self._lengths[k]), words, tiles))
         return found
 
-    def _reach(self, here: np.ndarray) -> int:
-        """Words of the item in any seed, which no tiling can exceed."""
-        starts = np.unique(here)
-        return int(np.minimum(np.diff(starts, append=starts[-1] + self._tile), self._tile).sum())
+    def _seeds_within_reach(self, value: np.ndarray) -> np.ndarray:
+        """Seeds that a text has (sorted hashes), by item, of items that they cover well enough.
+
+        No tiling can exceed the words of an item that lie in any seed.  Many items may share
+        some seeds, such as an opening, so all of them are measured at once.
+        """
+        value = np.unique(value)
+        seed, _ = _spans(np.searchsorted(self._hash, value), np.searchsorted(self._hash, value, side="right"))
+        if not len(seed):
+            return seed
+        seed = seed[np.lexsort((self._at[seed], self._item[seed]))]
+        item, here = self._item[seed], self._at[seed]
+        last = np.diff(item, append=-1) != 0
+        fresh = np.where(last, self._tile, np.minimum(np.diff(here, append=0), self._tile))
+        begins = np.flatnonzero(np.r_[True, last[:-1]])
+        near = 100 * np.add.reduceat(fresh, begins) >= self._percent * self._lengths[item[begins]]
+        return seed[np.repeat(near, np.diff(begins, append=len(seed)))]
 
     def _tiling(self, here: np.ndarray, there: np.ndarray) -> tuple[int, int]:
         """Mark the longest common run, again and again, each word once on either side."""

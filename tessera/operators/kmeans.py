@@ -39,8 +39,8 @@ FORGOTTEN = 1e-16
 
 
 def horizon(alpha: float) -> int:
-    """How many of a cluster's latest rows matter at this rate."""
-    return 1 if alpha >= 1 else math.ceil(math.log(FORGOTTEN) / math.log1p(-alpha))
+    """How many of a cluster's latest rows matter at this rate (at rate 0 none does, and one is kept)."""
+    return 1 if alpha >= 1 or alpha == 0 else math.ceil(math.log(FORGOTTEN) / math.log1p(-alpha))
 
 
 def seed(rows: DataFrame, k: int = K, order: str = "image_id") -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.images import IMAGE_WIDTH
-from tessera.operators import linear
+from tessera.operators import kmeans, linear
 from tessera.operators.learners import FAMILIES, LinearModels, default_setting
 from tessera.plans import archive_messages, clustering, updates
 from tessera.plans.rows import with_features
@@ -239,3 +239,7 @@ def test_training_stream_tunes_once_and_quarantines(spark, sf0001, message_parts
     chosen = spark.read.parquet(f"{out}/work/tuning").collect()
     assert sorted(r["family"] for r in chosen) == sorted(FAMILIES) and {r["batch_id"] for r in chosen} == {1}
     assert [(r["msg_id"], r["reason"]) for r in spark.read.parquet(f"{out}/work/rejects").collect()] == [(-1, "bad_json")]
+
+
+def test_rows_that_matter_at_any_rate():
+    assert [kmeans.horizon(alpha) for alpha in (0.0, 0.1, 1.0)] == [1, 350, 1]

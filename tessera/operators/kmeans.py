@@ -8,9 +8,8 @@ rows ever seen become the centroids and move nothing.
 * ``assign`` scores Arrow batches of rows against broadcast centroids (model-sized).
 * ``batch_update`` moves the centroids with a batch assigned against the
   batch-start centroids.  Unrolled, n rows reaching centroid c give
-  ``(1-a)^n c + sum_r a (1-a)^(n-r) x_r``.  The sum is folded per
-  range partition of (cluster, order) and the partial sums are combined with
-  their suffix counts, so no cluster is ever gathered in one task.
+  ``(1-a)^n c + sum_r a (1-a)^(n-r) x_r``.  The weights come from ranks of the ids,
+  and each task sums its own rows, so no row's values are shuffled.
 * ``batch_fit`` trains a model that way over all rows at once.
 * ``recurrence`` is the exact per-row algorithm (each row sees the centroids the
   previous row left), run per key with :mod:`tessera.operators.ordered`.
@@ -19,6 +18,7 @@ rows ever seen become the centroids and move nothing.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,18 +29,23 @@ from pyspark.sql import types as T
 from tessera.functions import vectorized as vec
 from tessera.functions.images import euclidean_distance
 from tessera.operators.ordered import DEFAULT_ROWS_PER_PIECE, ordered_recurrence
+from tessera.operators.rank import rank_within
 from tessera.session import ship_package
 from tessera.sources.model_store import model_side_fits_broadcast
+from tessera.workspace import new_run_dir
 
 K = 10
 ALPHA = 0.1
-#: What is left of a centroid's weight when older rows no longer count.
+#: What is left of a centroid's weight when older rows no longer count, and when a double holds nothing of it.
 FORGOTTEN = 1e-16
+NOTHING = 5e-324
+#: Row weights that are sent to all tasks at once (some 50 MB); more are joined by Spark's own choice.
+MOST_SENT = 1_000_000
 
 
-def horizon(alpha: float) -> int:
+def horizon(alpha: float, negligible: float = FORGOTTEN) -> int:
     """How many of a cluster's latest rows matter at this rate (at rate 0 none does, and one is kept)."""
-    return 1 if alpha >= 1 or alpha == 0 else math.ceil(math.log(FORGOTTEN) / math.log1p(-alpha))
+    return 1 if alpha >= 1 or alpha == 0 else math.ceil(math.log(negligible) / math.log1p(-alpha))
 
 
 def seed(rows: DataFrame, k: int = K, order: str = "image_id") -> DataFrame:
@@ -79,17 +84,22 @@ def collect_centroids(model: DataFrame) -> np.ndarray | None:
     return cents
 
 
+def assigner(model: DataFrame, vector: str = "pixels") -> Callable[[DataFrame], DataFrame]:
+    """``assign`` for any number of tables, such as the batches of a stream: the model is broadcast once."""
+    cents = collect_centroids(model)
+    if cents is None:
+        return lambda rows: rows.withColumn("cluster", F.lit(None).cast("int")).limit(0)
+    fn = vec.nearest_centroid(model.sparkSession, cents)
+    return lambda rows: rows.withColumn("cluster", fn(F.col(vector)))
+
+
 def assign(rows: DataFrame, model: DataFrame, vector: str = "pixels") -> DataFrame:
     """Add ``cluster``: index of the nearest centroid, the lowest on ties.
 
     Rows are scored in Arrow batches against the broadcast centroids.  With no
     centroids there is nothing to assign to, and no row is returned.
     """
-    cents = collect_centroids(model)
-    if cents is None:
-        return rows.withColumn("cluster", F.lit(None).cast("int")).limit(0)
-    fn = vec.nearest_centroid(rows.sparkSession, cents)
-    return rows.withColumn("cluster", fn(F.col(vector)))
+    return assigner(model, vector)(rows)
 
 
 def distances(rows: DataFrame, model: DataFrame, vector: str = "pixels") -> DataFrame:
@@ -119,47 +129,19 @@ def assign_exploded(rows: DataFrame, centroid_rows: DataFrame, id_col: str, vect
 # ---- batch update ---------------------------------------------------------------------
 
 
-def _fold_pieces(alpha: float, vector: str, order: str):
-    """Per range partition: for each cluster's run, S = sum a (1-a)^(m-j) x_j and m."""
-
-    def fold(batches):
-        import pyspark
-
-        pid = pyspark.TaskContext.get().partitionId()
-        acc: dict[int, list] = {}
-        last: dict[int, object] = {}
-        for pdf in batches:
-            for cl, oid, vec in zip(pdf["cluster"], pdf[order], pdf[vector]):
-                if last.get(cl) == oid:
-                    continue
-                last[cl] = oid
-                x = np.asarray(vec, dtype=np.float64)
-                if cl not in acc:
-                    acc[cl] = [np.zeros_like(x), 0]
-                s = acc[cl]
-                s[0] = (1.0 - alpha) * s[0] + alpha * x
-                s[1] += 1
-        if acc:
-            yield pd.DataFrame(
-                {
-                    "cluster": list(acc.keys()),
-                    "piece": [pid] * len(acc),
-                    "m": [v[1] for v in acc.values()],
-                    "s": [v[0] for v in acc.values()],
-                }
-            )
-
-    return fold
-
-
-_PIECE_SCHEMA = T.StructType(
-    [
-        T.StructField("cluster", T.IntegerType()),
-        T.StructField("piece", T.IntegerType()),
-        T.StructField("m", T.LongType()),
-        T.StructField("s", T.ArrayType(T.DoubleType())),
-    ]
-)
+def _weighted_sums(vector: str):
+    """Per task and cluster, the sum of its rows' vectors times their weights."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for cluster, rows in batch.groupby("cluster"):
+                part = rows["weight"].to_numpy() @ np.vstack(rows[vector].to_numpy())
+                sums[cluster] = sums[cluster] + part if cluster in sums else part
+        if sums:
+            yield pd.DataFrame({"cluster": list(sums), "s": list(sums.values())})
+
+    return add
 
 
 def batch_update(
@@ -168,63 +150,55 @@ def batch_update(
     alpha: float = ALPHA,
     order: str = "image_id",
     vector: str = "pixels",
-    n_parts: int | None = None,
+    negligible: float = NOTHING,
 ) -> DataFrame:
     """New centroids after ``assigned`` rows (with ``cluster``) move ``start``.
 
     ``start`` has (cluster, centroid).  Rows with equal order value are copies
     and count once.  Returns cluster, centroid, n_assigned for every start
     cluster; a cluster with no rows keeps its centroid.
+
+    A row's weight follows from its place in its cluster alone, so only ids are shuffled
+    and ranked.  Rows whose weight is below ``negligible``, by default those that a double
+    can't tell from 0, are counted but not added.
     """
-    ship_package(assigned.sparkSession)
-    narrow = assigned.select(F.col("cluster").cast("int").alias("cluster"), order, vector)
-    if n_parts is None:
-        # The fold keeps O(k x width) state per task, so partition size is free;
-        # keep at least as many tasks as the input has partitions.
-        spark = assigned.sparkSession
-        n_parts = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")), assigned.rdd.getNumPartitions()
-        )
-    pieces = (
-        narrow.repartitionByRange(n_parts, "cluster", order)
-        .sortWithinPartitions("cluster", order)
-        .mapInPandas(_fold_pieces(alpha, vector, order), _PIECE_SCHEMA)
+    spark = assigned.sparkSession
+    ship_package(spark)
+    placed = assigned.select(F.col("cluster").cast("int").alias("cluster"), order)
+    path = new_run_dir(spark, "kmeans_places")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+
+    copies = placed.groupBy("cluster", order).agg(F.count("*").alias("copies"))
+    counts = copies.groupBy("cluster").agg(F.count("*").alias("n_assigned"))
+    later = F.col("n_assigned") - F.col("rank")
+    latest = horizon(alpha, negligible)
+    weights = (
+        rank_within(copies, ["cluster"], [order])
+        .join(F.broadcast(counts), "cluster")
+        .where(later < latest)
+        .select("cluster", order, (alpha * F.pow(F.lit(1.0 - alpha), later) / F.col("copies")).alias("weight"))
     )
-    # Weight of a piece: (1-a)^(rows of the same cluster in later pieces).
-    later = Window.partitionBy("cluster").orderBy("piece").rowsBetween(1, Window.unboundedFollowing)
-    weighted = pieces.withColumn("after", F.coalesce(F.sum("m").over(later), F.lit(0)))
-    # Sum the weighted partial sums per (cluster, dimension), then rebuild arrays.
-    parts = weighted.select(
-        "cluster",
-        "m",
-        F.posexplode(
-            F.transform("s", lambda v: v * F.pow(F.lit(1.0 - alpha), F.col("after")))
-        ).alias("d", "v"),
-    )
-    combined = (
-        parts.groupBy("cluster", "d")
-        .agg(F.sum("v").alias("v"), F.sum("m").alias("m"))
+    if latest * start.count() <= MOST_SENT:
+        weights = F.broadcast(weights)
+    sums = assigned.select(order, vector).join(weights, order).select("cluster", "weight", vector)
+    sums = sums.mapInPandas(_weighted_sums(vector), "cluster int, s array<double>")
+    sums = (
+        sums.select("cluster", F.posexplode("s").alias("d", "v"))
+        .groupBy("cluster", "d")
+        .agg(F.sum("v").alias("v"))
         .groupBy("cluster")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("d", "v"))).alias("dv"),
-            F.max(F.when(F.col("d") == 0, F.col("m"))).alias("n_assigned"),
-        )
-        .select("cluster", "n_assigned", F.transform("dv", lambda e: e["v"]).alias("s"))
+        .agg(F.array_sort(F.collect_list(F.struct("d", "v"))).alias("moves"))
     )
+    kept = F.pow(F.lit(1.0 - alpha), F.col("n_assigned"))
+    moved = F.zip_with("centroid", "moves", lambda c, m: c * kept + m["v"])
     return (
         start.select(F.col("cluster").cast("int"), "centroid")
-        .join(combined, "cluster", "left")
+        .join(counts, "cluster", "left")
+        .join(sums, "cluster", "left")
         .select(
             "cluster",
-            F.when(
-                F.col("n_assigned").isNull(), F.col("centroid")
-            ).otherwise(
-                F.zip_with(
-                    "centroid",
-                    "s",
-                    lambda c, s: c * F.pow(F.lit(1.0 - alpha), F.col("n_assigned")) + s,
-                )
-            ).alias("centroid"),
+            F.coalesce(moved, "centroid").alias("centroid"),
             F.coalesce("n_assigned", F.lit(0)).cast("long").alias("n_assigned"),
         )
     )
@@ -263,19 +237,6 @@ def batch_fit(
     )
 
 
-def latest_per_cluster(assigned: DataFrame, horizon: int, order: str = "image_id") -> DataFrame:
-    """Keep each cluster's latest ``horizon`` rows by order.
-
-    The ranking runs on (cluster, order) alone: Spark limits each map partition
-    to ``horizon`` rows per cluster before the shuffle, and the surviving ids
-    (at most horizon x k) select the wide rows through a broadcast semi-join.
-    """
-    ids = assigned.select("cluster", order).dropDuplicates(["cluster", order])
-    w = Window.partitionBy("cluster").orderBy(F.col(order).desc())
-    keep = ids.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= horizon).select(order)
-    return assigned.join(F.broadcast(keep), order, "left_semi")
-
-
 # ---- the exact recurrence ---------------------------------------------------------------
 
 KMEANS_STATE_FIELDS = [

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import ceil
 
@@ -69,15 +70,8 @@ def params_column(setting: Setting):
 # ---- scoring ---------------------------------------------------------------------------
 
 
-def predict(rows: DataFrame, models: DataFrame, features: str = "features") -> DataFrame:
-    """One row per input row and model: adds model, version and ``prediction``.
-
-    ``models`` has one row per (model, version) with ``ws`` = array of
-    struct(class, w, b) in class order.  Models are taken in blocks of bounded size: the
-    weights of a block are collected and broadcast, and each Arrow batch of rows is scored
-    against all of them with one matrix product; the prediction is the first class
-    with the top score.
-    """
+def predictor(models: DataFrame, features: str = "features") -> Callable[[DataFrame], DataFrame]:
+    """``predict`` for any number of tables, such as the batches of a stream: the models are broadcast once."""
     weights = F.size("ws") * F.size(F.get("ws", F.lit(0))["w"])
     sizes = models.select("model", "version", weights.alias("n")).orderBy("model", "version").collect()
     blocks: list[list[tuple[str, int | None]]] = []
@@ -89,28 +83,40 @@ def predict(rows: DataFrame, models: DataFrame, features: str = "features") -> D
         blocks[-1].append((model, version))
         held += n
     if not blocks:
-        return rows.select(
+        return lambda rows: rows.select(
             "*",
             F.lit(None).cast("string").alias("model"),
             F.lit(None).cast("int").alias("version"),
             F.lit(None).cast("int").alias("prediction"),
         ).limit(0)
-    scored = []
+    scorers = []
     for block in blocks:
         in_block = F.struct("model", "version").isin([F.struct(F.lit(m), F.lit(v).cast("int")) for m, v in block])
         part = models if len(blocks) == 1 else models.where(in_block)
-        scored.append(_predict_block(rows, part.select("model", "version", "ws").collect(), features))
-    return reduce(DataFrame.unionByName, scored)
+        scorers.append(_block_predictor(models.sparkSession, part.select("model", "version", "ws").collect(), features))
+    return lambda rows: reduce(DataFrame.unionByName, [score(rows) for score in scorers])
+
+
+def predict(rows: DataFrame, models: DataFrame, features: str = "features") -> DataFrame:
+    """One row per input row and model: adds model, version and ``prediction``.
+
+    ``models`` has one row per (model, version) with ``ws`` = array of
+    struct(class, w, b) in class order.  Models are taken in blocks of bounded size: the
+    weights of a block are collected and broadcast, and each Arrow batch of rows is scored
+    against all of them with one matrix product; the prediction is the first class
+    with the top score.
+    """
+    return predictor(models, features)(rows)
 
 
-def _predict_block(rows: DataFrame, loaded: list[Row], features: str) -> DataFrame:
+def _block_predictor(spark: SparkSession, loaded: list[Row], features: str) -> Callable[[DataFrame], DataFrame]:
     w = np.stack([np.stack([np.asarray(c["w"], dtype=np.float64) for c in r["ws"]]) for r in loaded])
     b = np.stack([np.asarray([c["b"] for c in r["ws"]], dtype=np.float64) for r in loaded])
-    fn = vec.linear_predictions(rows.sparkSession, w, b)
+    fn = vec.linear_predictions(spark, w, b)
     names = F.array(*[F.lit(r["model"]) for r in loaded])
     versions = F.array(*[F.lit(r["version"]).cast("int") for r in loaded])
     zipped = F.arrays_zip(names.alias("model"), versions.alias("version"), fn(F.col(features)).alias("prediction"))
-    return rows.select("*", F.explode(zipped).alias("_p")).select(
+    return lambda rows: rows.select("*", F.explode(zipped).alias("_p")).select(
         *rows.columns, "_p.model", "_p.version", "_p.prediction"
     )
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import vectorized as vec
-from tessera.functions.images import valid_label
+from tessera.functions.images import euclidean_distance, valid_label
 from tessera.operators import kmeans
 from tessera.plans.rows import images, in_split, one_per_id, usable
 from tessera.sources.model_store import ModelStore
@@ -76,27 +76,48 @@ def _start(spark: SparkSession, tables_dir: str):
     return model, start, (alpha[0] if alpha else kmeans.ALPHA)
 
 
-def kmeans_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kmeans_update(spark: SparkSession, tables_dir: str, negligible: float = kmeans.NOTHING) -> DataFrame:
     """Stored centroids moved by one batch of training images (closed form)."""
     model, start, alpha = _start(spark, tables_dir)
     rows = train_images(spark, tables_dir).select("image_id", "pixels")
-    assigned = kmeans.assign(rows, model)
-    return kmeans.batch_update(assigned, start, alpha=alpha)
+    return kmeans.batch_update(kmeans.assign(rows, model), start, alpha, negligible=negligible)
 
 
 def kmeans_update_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As kmeans_update, folding only each cluster's latest rows that matter at the stored rate."""
-    model, start, alpha = _start(spark, tables_dir)
+    """As kmeans_update, adding only each cluster's latest rows that matter at the stored rate."""
+    return kmeans_update(spark, tables_dir, kmeans.FORGOTTEN)
+
+
+def kmeans_update_vs_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the batch update strays from the exact recurrence when both learn from the same images.
+
+    One row per cluster: the distance between its two centroids, the images that either
+    model and both put there, and the share of all images that both put in the same cluster.
+    """
     rows = train_images(spark, tables_dir).select("image_id", "pixels")
-    assigned = kmeans.assign(rows, model)
-    counts = (
-        assigned.select("cluster", "image_id").distinct().groupBy("cluster").agg(F.count("*").alias("n_all"))
-    )
-    recent = kmeans.latest_per_cluster(assigned, kmeans.horizon(alpha))
-    moved = kmeans.batch_update(recent, start, alpha=alpha, n_parts=1)
-    return moved.join(counts, "cluster", "left").select(
-        "cluster", "centroid", F.coalesce("n_all", F.lit(0)).cast("long").alias("n_assigned")
+    work = new_run_dir(spark, "kmeans_compared")
+    models = {}
+    for name, fitted in (("exact", kmeans_fit(spark, tables_dir)), ("batch", kmeans.batch_fit(rows))):
+        fitted.select("cluster", "centroid").write.parquet(f"{work}/{name}")
+        models[name] = spark.read.parquet(f"{work}/{name}")
+    to_exact, to_batch = (kmeans.assigner(kmeans.centroid_model(m, "centroid")) for m in models.values())
+    both = to_batch(to_exact(rows).withColumnRenamed("cluster", "exact")).withColumnRenamed("cluster", "batch")
+    cells = one_per_id(both.select("image_id", "exact", "batch")).groupBy("exact", "batch").agg(F.count("*").alias("n"))
+    zero = F.lit(0).cast("long")
+    in_both = F.when(F.col("exact") == F.col("batch"), F.col("n")).otherwise(zero)
+    sides = F.array(
+        F.struct(F.col("exact").alias("cluster"), F.col("n").alias("n_exact"), zero.alias("n_batch"), in_both.alias("n_both")),
+        F.struct(F.col("batch").alias("cluster"), zero.alias("n_exact"), F.col("n").alias("n_batch"), zero.alias("n_both")),
     )
+    counts = ["n_exact", "n_batch", "n_both"]
+    sizes = cells.select(F.inline(sides)).groupBy("cluster").agg(*[F.sum(c).alias(c) for c in counts])
+    apart = euclidean_distance("x.centroid", "y.centroid")
+    pairs = models["exact"].alias("x").join(models["batch"].alias("y"), "cluster")
+    pairs = pairs.select("cluster", F.when(apart < 1e-6, 0.0).otherwise(apart).alias("centroid_distance"))
+    rows = pairs.join(sizes, "cluster", "left").select("cluster", "centroid_distance", *[F.coalesce(c, zero).alias(c) for c in counts])
+    # One row per cluster, so that a single task holds them all.
+    whole = Window.partitionBy(F.lit(0))
+    return rows.withColumn("agreement", F.sum("n_both").over(whole) / F.sum("n_exact").over(whole))
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tessera.functions import images as fx
+from tessera.operators.copies import without_copies
 from tessera.plans.rows import images, one_per_id, usable
+from tessera.session import spread_small_scan
+from tessera.sources.tables import read_table
 from tessera.workspace import new_run_dir
 
 
@@ -19,41 +22,49 @@ def validate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_id(df)
 
 
+def _each_image(spark: SparkSession, tables_dir: str, *columns: Column | str) -> DataFrame:
+    """``columns`` of every usable image, copies once."""
+    table = read_table(spark, tables_dir, "labelled_images")
+    rows = spread_small_scan(table, "image_id")
+    if rows is table:
+        return usable(without_copies(table, "image_id")).select(*columns)
+    # A small table has just been partitioned by id, so dropping copies needs no further shuffle.
+    return one_per_id(usable(rows).select(*columns))
+
+
 def greyscale_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1024 grey values per image: the plain mean of the three colour planes."""
-    df = usable(images(spark, tables_dir)).select("image_id", fx.greyscale("pixels").alias("grey"))
-    return one_per_id(df)
+    return _each_image(spark, tables_dir, "image_id", fx.greyscale("pixels").alias("grey"))
 
 
 def normalize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw pixel values divided by 255, unclipped."""
-    df = usable(images(spark, tables_dir)).select("image_id", fx.normalize("pixels").alias("scaled"))
-    return one_per_id(df)
+    return _each_image(spark, tables_dir, "image_id", fx.normalize("pixels").alias("scaled"))
 
 
 def center_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw pixel values minus the image's own mean."""
-    df = usable(images(spark, tables_dir)).select("image_id", fx.center("pixels").alias("centered"))
-    return one_per_id(df)
+    return _each_image(spark, tables_dir, "image_id", fx.center("pixels").alias("centered"))
 
 
 def standardize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw pixel values z-scored within the image; null for a flat image."""
-    df = usable(images(spark, tables_dir)).select("image_id", fx.standardize("pixels").alias("z"))
-    return one_per_id(df)
+    return _each_image(spark, tables_dir, "image_id", fx.standardize("pixels").alias("z"))
 
 
 def features_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
     """Write (image_id, label, split, source, features) for training and scoring."""
     out_dir = out_dir or new_run_dir(spark, "features")
-    df = usable(images(spark, tables_dir)).select(
+    df = _each_image(
+        spark,
+        tables_dir,
         "image_id",
         "label",
         fx.norm_split("split").alias("split"),
         "source",
         fx.preprocess("pixels").alias("features"),
     )
-    one_per_id(df).write.mode("overwrite").parquet(out_dir)
+    df.write.mode("overwrite").parquet(out_dir)
     return out_dir
 
 

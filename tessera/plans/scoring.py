@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,25 +15,18 @@ from tessera.sources.tables import read_table
 from tessera.workspace import new_run_dir
 
 WINDOW = "5 seconds"
+Scorer = Callable[[DataFrame], DataFrame]
 
 
 class LoadedModels:
-    """Stored models read once and kept as small in-memory tables for every batch.
+    """Stored models, read once and sent to the tasks once for all batches of a stream.
 
-    The classifier and centroid tables are collected (their size is fixed by
-    classes x width and clusters x width) and rebuilt as local DataFrames, so
-    each micro-batch joins against them without reading the store again.
+    ``predict`` and ``assign`` score a table of records, and are None for models left out.
     """
 
-    def __init__(self, spark: SparkSession, store: ModelStore, classifiers: bool = True, clusters: bool = True):
-        self.classifiers = None
-        self.centroids = None
-        if classifiers:
-            models = store.classifier_models()
-            self.classifiers = spark.createDataFrame(models.collect(), models.schema)
-        if clusters:
-            km = store.kmeans_model()
-            self.centroids = spark.createDataFrame(km.collect(), km.schema)
+    def __init__(self, store: ModelStore, classifiers: bool = True, clusters: bool = True):
+        self.predict = linear.predictor(store.classifier_models()) if classifiers else None
+        self.assign = kmeans.assigner(store.kmeans_model()) if clusters else None
 
 
 def valid_examples(batch: DataFrame, keep=("msg_id", "channel", "received_at")) -> tuple[DataFrame, DataFrame]:
@@ -40,15 +35,13 @@ def valid_examples(batch: DataFrame, keep=("msg_id", "channel", "received_at"))
     return wire.split_label(wire.valid_records(items)), wire.rejected(items)
 
 
-def record_predictions(examples: DataFrame, models: DataFrame, keep=("msg_id", "pos", "label")) -> DataFrame:
+def record_predictions(examples: DataFrame, predict: Scorer, keep=("msg_id", "pos", "label")) -> DataFrame:
     rows = with_features(examples).select(*keep, "features")
-    return linear.predict(rows, models).select(*keep, "model", "version", "prediction")
+    return predict(rows).select(*keep, "model", "version", "prediction")
 
 
-def record_clusters(examples: DataFrame, centroids: DataFrame) -> DataFrame:
-    return kmeans.assign(examples.select("msg_id", "pos", "label", "pixels"), centroids).select(
-        "msg_id", "pos", "cluster", "label"
-    )
+def record_clusters(examples: DataFrame, assign: Scorer) -> DataFrame:
+    return assign(examples.select("msg_id", "pos", "label", "pixels")).select("msg_id", "pos", "cluster", "label")
 
 
 def metrics_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +51,8 @@ def metrics_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = examples.withColumn(
         "window_start", F.window("received_at", WINDOW).start
     )
-    models = ModelStore(spark, tables_dir).classifier_models()
-    preds = record_predictions(examples, models, keep=("window_start", "msg_id", "pos", "label"))
+    models = LoadedModels(ModelStore(spark, tables_dir), clusters=False)
+    preds = record_predictions(examples, models.predict, keep=("window_start", "msg_id", "pos", "label"))
     b = metrics.bundle(preds, ["window_start", "model"])
     out = new_run_dir(spark, "window_metrics")
     b.write.mode("overwrite").partitionBy("window_start").parquet(out)

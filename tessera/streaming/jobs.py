@@ -342,8 +342,8 @@ def run_scoring(
         examples = examples.persist()
         try:
             _quarantine(rejects, f"{out_dir}/rejects", batch_id)
-            if (metrics_out or predictions_out) and models.classifiers is not None:
-                preds = scoring.record_predictions(examples, models.classifiers).persist()
+            if (metrics_out or predictions_out) and models.predict is not None:
+                preds = scoring.record_predictions(examples, models.predict).persist()
                 if predictions_out:
                     preds.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/predictions", batch_id))
                 if timings_out:
@@ -357,8 +357,8 @@ def run_scoring(
                         rows = batch.sparkSession.read.schema(T.StructType(METRIC_FIELDS)).parquet(written)
                         metrics_as_text(rows).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/reports", batch_id))
                 preds.unpersist()
-            if clusters_out and models.centroids is not None:
-                assigned = scoring.record_clusters(examples, models.centroids).persist()
+            if clusters_out and models.assign is not None:
+                assigned = scoring.record_clusters(examples, models.assign).persist()
                 assigned.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/clusters", batch_id))
                 write_assignments(assigned, _batch_path(f"{out_dir}/assignments", batch_id))
                 assigned.unpersist()
@@ -372,7 +372,6 @@ def _score_run(spark: SparkSession, tables_dir: str, job: str, store: ModelStore
     run = new_run_dir(spark, job)
     store = store or ModelStore(spark, tables_dir)
     models = scoring.LoadedModels(
-        spark,
         store,
         classifiers=outputs.get("metrics_out", True) or outputs.get("predictions_out", False),
         clusters=outputs.get("clusters_out", True),
@@ -418,11 +417,11 @@ def stream_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_cluster_label_counts(
-    source: DataFrame, centroids: DataFrame, out_dir: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
+    source: DataFrame, models: scoring.LoadedModels, out_dir: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> None:
     """Running (cluster, label) counts kept as streaming state; each batch rewrites the table."""
     examples, _ = scoring.valid_examples(source, keep=("msg_id",))
-    assigned = kmeans.assign(examples.select("msg_id", "pos", "label", "pixels"), centroids)
+    assigned = scoring.record_clusters(examples, models.assign)
     counts = assigned.groupBy("cluster", "label").agg(F.count("*").alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -438,9 +437,9 @@ def run_cluster_label_counts(
 
 def stream_cluster_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_cluster_counts")
-    models = scoring.LoadedModels(spark, ModelStore(spark, tables_dir), classifiers=False)
+    models = scoring.LoadedModels(ModelStore(spark, tables_dir), classifiers=False)
     run_cluster_label_counts(
-        message_source(spark, tables_dir, "score"), models.centroids, f"{run}/counts", f"{run}/checkpoint"
+        message_source(spark, tables_dir, "score"), models, f"{run}/counts", f"{run}/checkpoint"
     )
     return _read_batches(
         spark,
@@ -758,7 +757,7 @@ def train_then_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the training stream, save, then score the score stream with only those models."""
     run, store = _train_run(spark, tables_dir, "train_then_evaluate")
     latest = store.committed().groupBy("model").agg(F.max("version").alias("version"))
-    models = scoring.LoadedModels(spark, _LatestOnly(store, latest))
+    models = scoring.LoadedModels(_LatestOnly(store, latest))
     out = f"{run}/scoring"
     run_scoring(
         message_source(spark, tables_dir, "score"), models, f"{out}/tables", f"{out}/checkpoint"

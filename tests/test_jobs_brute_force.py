@@ -167,6 +167,26 @@ def test_batch_update_matches_closed_form(spark, tables, horizon):
         assert got[j]["n_assigned"] == n[j]
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_batch_and_exact_clusters_compared(spark, tables):
+    folder = data_dir(tables)
+    x = np.asarray([v for _, _, v in _train_images(folder)])
+    near = lambda rows, centres: np.asarray([np.sqrt(((centres - r) ** 2).sum(axis=1)).argmin() for r in rows])
+    exact, batch = x[:10].copy(), x[:10].copy()
+    for row in x[10:]:
+        j = near([row], exact)[0]
+        exact[j] += 0.1 * (row - exact[j])
+    for row, j in zip(x[10:], near(x[10:], x[:10]), strict=True):
+        batch[j] += 0.1 * (row - batch[j])
+    a, b = near(x, exact), near(x, batch)
+    got = clustering.kmeans_update_vs_fit(spark, folder).orderBy("cluster").collect()
+    assert [r["n_exact"] for r in got] == [int((a == j).sum()) for j in range(10)]
+    assert [r["n_batch"] for r in got] == [int((b == j).sum()) for j in range(10)]
+    assert [r["n_both"] for r in got] == [int(((a == j) & (b == j)).sum()) for j in range(10)]
+    assert np.allclose([r["centroid_distance"] for r in got], np.linalg.norm(exact - batch, axis=1), atol=1e-6)
+    assert {round(r["agreement"], 12) for r in got} == {round(float((a == b).mean()), 12)}
+
+
 def _features(x):
     g = (x[:1024] + x[1024:2048] + x[2048:]) / 3
     return (g - g.mean()) / g.std()

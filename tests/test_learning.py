@@ -180,8 +180,8 @@ def test_batch_update_matches_closed_form_over_many_pieces(spark):
     rows = _rows(spark, vecs)
     start = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(start_c)], "cluster int, centroid array<double>")
     model = kmeans.centroid_model(start.withColumnRenamed("centroid", "pixels"))
-    assigned = kmeans.assign(rows, model)
-    moved = {r["cluster"]: r for r in kmeans.batch_update(assigned, start, n_parts=7).collect()}
+    assigned = kmeans.assign(rows.repartition(7), model)
+    moved = {r["cluster"]: r for r in kmeans.batch_update(assigned, start).collect()}
     near = np.argmin(((vecs[:, None, :] - start_c[None]) ** 2).sum(-1), axis=1)
     for j in range(3):
         xs = vecs[near == j]
@@ -272,3 +272,18 @@ def test_kmeans_batch_fit_continues_and_counts_copies_once(spark):
         got = state.orderBy("cluster").collect()
         assert [r["n_updates"] for r in got] == counts[: len(got)].tolist()
         assert np.allclose([r["centroid"] for r in got], centroids)
+
+
+def test_slow_rates_and_copies_in_one_batch(spark):
+    rng = np.random.default_rng(3)
+    vecs = rng.normal(size=(60, 4))
+    rows = _rows(spark, vecs).withColumn("cluster", F.lit(0))
+    rows = rows.union(rows).union(rows.where("image_id % 3 = 0"))
+    start = spark.createDataFrame([(0, [1.0] * 4), (1, [2.0] * 4)], "cluster int, centroid array<double>")
+    for alpha in (0.0, 1e-4, 0.5, 1.0):
+        want = np.ones(4)
+        for x in vecs:
+            want = want + alpha * (x - want)
+        got = {r["cluster"]: r for r in kmeans.batch_update(rows, start, alpha).collect()}
+        assert np.allclose(got[0]["centroid"], want) and got[0]["n_assigned"] == 60
+        assert got[1]["centroid"] == [2.0] * 4 and got[1]["n_assigned"] == 0

@@ -38,6 +38,20 @@ def test_archive_jobs_prune_columns_and_avoid_cross_products(spark, sf001, job):
         assert "captured_at" not in line and "loaded_at" not in line
 
 
+@pytest.mark.parametrize(
+    "job", [features.greyscale_images, features.normalize_images, features.center_images, features.standardize_images]
+)
+def test_only_images_with_repeated_ids_are_shuffled(spark, sf001, tmp_path, job):
+    stored = spark.read.parquet(f"{sf001}/labelled_images.parquet")
+    stored.repartition(4 * spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "labelled_images.parquet"))
+    found = job(spark, str(tmp_path))
+    plan = _plan(found)
+    sent = [step for step in plan.split("\n\n") if ") Exchange\n" in step and "first#" in step]
+    assert "Union" in plan and len(sent) == 1  # one branch shuffles whole images, the other none
+    rows = lambda df: {r[0]: r[1] for r in df.collect()}
+    assert rows(found) == rows(job(spark, sf001)) and found.count() == len(rows(found))
+
+
 def test_message_jobs_parse_each_message_once(spark, sf001):
     plan = _plan(messages.microbatch_windows(spark, sf001))
     assert plan.count("from_json(") == 1

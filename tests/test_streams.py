@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.plans import messages as batch_messages
 from tessera.sources.model_store import ModelStore
 from tessera.sources.tables import read_table
+from tessera.operators import linear
 from tessera.streaming import jobs
 
 
@@ -120,14 +121,14 @@ def test_scoring_stream_matches_batch_scoring(spark, sf001):
     rows = _arrivals(spark, sf001, "score")
     folder = _inbox(spark, rows, len(rows))
     out = tempfile.mkdtemp(prefix="score-")
-    models = jobs.scoring.LoadedModels(spark, ModelStore(spark, sf001))
+    models = jobs.scoring.LoadedModels(ModelStore(spark, sf001))
     jobs.run_scoring(
         _source(spark, folder, "score"), models, f"{out}/tables", f"{out}/checkpoint", predictions_out=True
     )
     got = spark.read.parquet(f"{out}/tables/predictions").drop("batch_id")
     msgs = read_table(spark, sf001, "image_messages").filter("channel = 'score'")
     examples, _ = jobs.scoring.valid_examples(msgs)
-    want = jobs.scoring.record_predictions(examples, ModelStore(spark, sf001).classifier_models())
+    want = jobs.scoring.record_predictions(examples, linear.predictor(ModelStore(spark, sf001).classifier_models()))
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     lines = spark.read.schema("cluster int, label int").csv(f"{out}/tables/assignments")

@@ -200,7 +200,7 @@ def test_models_by_producer_do_not_depend_on_cuts_and_restarts(spark, message_pa
 def test_every_batch_is_timed_once(spark, sf0001, message_parts):
     path, kept = message_parts
     out = folder(spark, "timed")
-    models = jobs.scoring.LoadedModels(spark, ModelStore(spark, sf0001), clusters=False)
+    models = jobs.scoring.LoadedModels(ModelStore(spark, sf0001), clusters=False)
     for _ in range(2):
         jobs.run_scoring(
             jobs.folder_source(spark, path, max_files_per_trigger=1), models, f"{out}/tables", f"{out}/checkpoint",

@@ -159,7 +159,9 @@ def _near_rows(steps: Steps, vectors: DataFrame, labels: DataFrame, least: float
     members = labels.join(sizes, "label").withColumn("home", home).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     members = members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     met = members.select("home", "label", "id", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    counts = met.join(vectors.select("id", "copies", "vector"), "id").groupBy("home", "i", "j").applyInPandas(_between_blocks(least), "id long, near long")
+    met = met.join(vectors.select("id", "copies", "vector"), "id")
+    # Groups that share a task may differ in the length of their vectors.
+    counts = met.groupBy("home", "i", "j", F.length("vector").alias("bytes")).applyInPandas(_between_blocks(least), "id long, near long")
     return counts.groupBy("id").agg(F.sum("near").alias("near"))
 
 
@@ -181,8 +183,9 @@ def _units(vectors: DataFrame) -> DataFrame:
 
 
 def _leaves(steps: Steps, vectors: DataFrame, trees: int) -> list[DataFrame]:
-    """Every vector in at least one leaf of each tree, no leaf above ``LEAF``."""
-    rows = vectors.select(F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"), F.lit(1).cast("long").alias("node"), "id", "vector")
+    """Every vector in at least one leaf of each tree, no leaf above ``LEAF``; vectors of each length have trees of their own."""
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda k: k + trees * F.length("vector"))
+    rows = vectors.select(F.explode(numbers).alias("tree"), F.lit(1).cast("long").alias("node"), "id", "vector")
     leaves = []
     while True:
         counts = steps.keep(rows.groupBy("tree", "node").count())
@@ -207,7 +210,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     ``kept`` says whether that is the row's own.
 
     Vectors that are null, empty, zero, or hold nulls or non-finite values link with
-    nothing.  All others must have one length.  Repeated rows are linked with each other.
+    nothing.  Vectors of different lengths never link.  Repeated rows are linked with each other.
     Other columns are not read.  An empty table gives no rows.
     """
     spark = vectors.sparkSession

@@ -1,9 +1,9 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, phone and social security numbers, network and mail addresses, dates and
-hexadecimal secrets are replaced by others of the same form: a keyed Feistel network
+Card and bank account numbers, phone and social security numbers, network and mail
+addresses, dates, access keys and hexadecimal secrets are replaced by others of the same form: a keyed Feistel network
 permutes all values of a format, so that equal values get equal pseudonyms in every
-document and different values stay different.  Card numbers keep a valid check digit,
+document and different values stay different.  Card and account numbers keep valid check digits,
 network addresses their range, and dates stay dates.  A phone number's digits change
 alike with and without its country code.  Numbers that only look like one of
 these (a wrong check digit, a 13th month) aren't touched.  It is all column expressions.
@@ -27,9 +27,18 @@ NETWORK = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST = r"\d{2}[/.]\d{2}[/.]\d{4}"
 SECRET = r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})"
-MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-_NUMBERS = "|".join([DATE, DAY_FIRST, SOCIAL, NETWORK, SECRET, NATIONAL, CARD])
-FOUND = rf"(?<![A-Za-z0-9._%+-]){MAIL}|(?<![A-Za-z0-9]|\d[._%+-])(?:{_NUMBERS})(?![A-Za-z0-9]|[.-]\d)|{PHONE}(?!\d)"
+ACCESS_KEY = "(?:AKIA|ASIA)[0-9A-Z]{16}"
+#: Bank accounts: in one piece, or in groups of four, where only the first may hold letters.
+ACCOUNT = r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?)"
+MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+WORDED = rf"\d{{1,2}} (?:{MONTHS}) \d{{4}}"
+MAIL = r"[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_NUMBERS = "|".join([ACCESS_KEY, ACCOUNT, WORDED, DATE, DAY_FIRST, SOCIAL, NETWORK, SECRET, NATIONAL, CARD])
+#: A date may be followed by a time, as in 2020-01-31T10:00.
+FOUND = (
+    rf"(?<![\p{{L}}\p{{N}}._%+-]){MAIL}"
+    rf"|(?<![A-Za-z0-9]|\d[._%+-])(?:{DATE}(?=T\d{{2}}:\d{{2}})|(?:{_NUMBERS})(?![A-Za-z0-9]|[.-]\d))|{PHONE}(?!\d)"
+)
 #: Dates are permuted among the 280 * 280 days from this one on, up to August 2104.
 FIRST_DAY = "1890-01-01"
 SIDE = 280
@@ -116,6 +125,30 @@ def _card(key: str, found: Column) -> Column:
     return _bound(F.regexp_replace(found, r"\D", ""), replace)
 
 
+def _account(key: str, found: Column) -> Column:
+    """Another account of the same country and form, with the check digits that belong to it."""
+
+    def remainder(text: Column) -> Column:
+        def add(total: Column, k: Column) -> Column:
+            c = F.substr(text, k, F.lit(1))
+            return F.when(c.rlike("[0-9]"), total * 10 + F.ascii(c) - 48).otherwise(total * 100 + F.ascii(c) - 55) % 97
+
+        return F.reduce(F.sequence(F.lit(1), F.length(text)), F.lit(0), add)
+
+    def spaced(text: Column) -> Column:
+        nth = lambda k: F.length(F.replace(F.substr(found, F.lit(1), k + 1), F.lit(" ")))
+        return F.array_join(F.transform(F.split(found, ""), lambda c, k: F.when(c == " ", c).otherwise(F.substr(text, nth(k), F.lit(1)))), "")
+
+    def replace(plain: Column) -> Column:
+        country, own = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5))
+        check = lambda new: F.lpad((98 - remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+        whole = _bound(_letters(key, own), lambda new: F.concat(country, check(new), new))
+        valid = remainder(F.concat(own, F.substr(plain, F.lit(1), F.lit(4)))) == 1
+        return F.when(valid, _bound(whole, spaced)).otherwise(found)
+
+    return _bound(F.replace(found, F.lit(" ")), replace)
+
+
 def _address(key: str, found: Column) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda p: p.cast("long"))
     number = F.reduce(parts, F.lit(0).cast("long"), lambda total, p: total * 256 + p)
@@ -142,6 +175,8 @@ def pseudonym(found: Column, key: str) -> Column:
     return (
         F.when(found.contains("@"), F.concat(_letters(key, user), F.lit("@"), host))
         .when(found.startswith("+"), F.concat(country, subscriber))
+        .when(whole(ACCESS_KEY), F.concat(F.substring(found, 1, 4), _letters(key, F.substr(found, F.lit(5)))))
+        .when(whole(WORDED), _date(key, found, "d MMMM yyyy"))
         .when(whole(DATE), _date(key, found, "yyyy-MM-dd"))
         .when(whole(r"\d{2}/\d{2}/\d{4}"), _date(key, found, "dd/MM/yyyy"))
         .when(whole(r"\d{2}\.\d{2}\.\d{4}"), _date(key, found, "dd.MM.yyyy"))
@@ -149,6 +184,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(NETWORK), _address(key, found))
         .when(whole(SECRET), _letters(key, found, letters=6))
         .when(whole(NATIONAL), F.concat(country, subscriber))
+        .when(whole(ACCOUNT), _account(key, found))
         .otherwise(_card(key, found))
     )
 

@@ -19,20 +19,21 @@ from pyspark.sql.functions import pandas_udf
 
 from tessera.session import ship_package
 
-# Rows scored together when forming row-by-centroid differences.
-_CHUNK = 256
+# Differences held at once when measuring distances from rows to centroids (64 MB).
+_DIFFERENCES = 8 << 20
 
 
 def _matrix(s: pd.Series) -> np.ndarray:
     return np.vstack(s.to_numpy()).astype(np.float64, copy=False)
 
 
-def _distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+def distances_to(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Euclidean distances (n x k), summing squared differences directly."""
     out = np.empty((x.shape[0], c.shape[0]))
-    for i in range(0, x.shape[0], _CHUNK):
-        d = x[i:i + _CHUNK, None, :] - c[None, :, :]
-        out[i:i + _CHUNK] = np.sqrt(np.einsum("nkd,nkd->nk", d, d))
+    step = max(1, _DIFFERENCES // max(1, c.size))
+    for i in range(0, x.shape[0], step):
+        d = x[i:i + step, None, :] - c[None, :, :]
+        out[i:i + step] = np.sqrt(np.einsum("nkd,nkd->nk", d, d))
     return out
 
 
@@ -45,7 +46,7 @@ def nearest_centroid(spark: SparkSession, centroids: np.ndarray):
     def nearest(px: pd.Series) -> pd.Series:
         if len(px) == 0:
             return pd.Series([], dtype="int32")
-        return pd.Series(np.argmin(_distances(_matrix(px), shared.value), axis=1).astype(np.int32))
+        return pd.Series(np.argmin(distances_to(_matrix(px), shared.value), axis=1).astype(np.int32))
 
     return nearest
 
@@ -59,7 +60,7 @@ def centroid_distances(spark: SparkSession, centroids: np.ndarray):
     def distances(px: pd.Series) -> pd.Series:
         if len(px) == 0:
             return pd.Series([], dtype=object)
-        return pd.Series(list(_distances(_matrix(px), shared.value)))
+        return pd.Series(list(distances_to(_matrix(px), shared.value)))
 
     return distances
 

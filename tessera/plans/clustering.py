@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions import vectorized as vec
 from tessera.functions.images import euclidean_distance, valid_label
 from tessera.operators import kmeans
+from tessera.operators.kmeans_settings import KMeansSetting, train
 from tessera.plans.rows import images, in_split, one_per_id, usable
 from tessera.sources.model_store import ModelStore
 from tessera.sources.sinks import read_assignments, write_assignments
@@ -16,6 +17,8 @@ from tessera.workspace import new_run_dir
 
 #: Stored versions whose centroids are sent to all tasks at once: some 25 MB at ten clusters each.
 VERSIONS_AT_ONCE = 100
+#: Cluster counts and update rates that are compared.
+TUNED_K, TUNED_ALPHA = (5, 10, 20, 40), (0.01, 0.1, 0.5)
 
 
 def train_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,10 +186,8 @@ def match_with_labels(assigned: DataFrame) -> DataFrame:
     )
 
 
-def cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well the clusters of every usable stored k-means version match the labels of the test images."""
-    store = ModelStore(spark, tables_dir)
-    stored = store.centroids().join(F.broadcast(store.usable_kmeans_versions()), ["model", "version"], "left_semi")
+def quality_of(spark: SparkSession, tables_dir: str, stored: DataFrame) -> DataFrame:
+    """``match_with_labels`` for the test images and centroids given as version, cluster, centroid."""
     rows = in_split(usable(images(spark, tables_dir)), "test").filter(valid_label("label"))
     assigned = None
     sizes = stored.groupBy("version").agg(F.count("*").alias("k")).orderBy("version").collect()
@@ -207,3 +208,34 @@ def cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     if assigned is None:
         assigned = spark.createDataFrame([], "version int, cluster long, distance double, label int")
     return match_with_labels(assigned)
+
+
+def cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the clusters of every usable stored k-means version match the labels of the test images."""
+    store = ModelStore(spark, tables_dir)
+    stored = store.centroids().join(F.broadcast(store.usable_kmeans_versions()), ["model", "version"], "left_semi")
+    return quality_of(spark, tables_dir, stored)
+
+
+def kmeans_tune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster counts and update rates compared by how well the clusters match the labels of the test images.
+
+    Every setting learns from the training images in daily batches (UTC), and its final
+    centroids are written to a table of k, alpha, cluster and centroid.
+    """
+    work = new_run_dir(spark, "kmeans_tune")
+    rows = train_images(spark, tables_dir).withColumn("day", F.floor(F.unix_seconds("captured_at") / 86400))
+    settings = [KMeansSetting(k, alpha) for k in TUNED_K for alpha in TUNED_ALPHA]
+    trained = train(rows, settings, f"{work}/days", "day")
+    centroids = [
+        (version, s.k, s.alpha, cluster, centroid.tolist())
+        for version, (s, own) in enumerate(zip(settings, trained, strict=True))
+        for cluster, centroid in enumerate(own)
+    ]
+    schema = "version int, k int, alpha double, cluster int, centroid array<double>"
+    spark.createDataFrame(centroids, schema).write.parquet(f"{work}/centroids")
+    stored = spark.read.schema(schema).parquet(f"{work}/centroids")
+    tried = spark.createDataFrame([(v, s.k, s.alpha) for v, s in enumerate(settings)], "version int, k int, alpha double")
+    return quality_of(spark, tables_dir, stored).join(F.broadcast(tried), "version").select(
+        "k", "alpha", "n_rows", "mean_distance", "purity", "adjusted_rand"
+    )

@@ -9,11 +9,18 @@ from uuid import uuid4
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import tuning
 from tessera.operators.kmeans_settings import KMeansSetting, train
 from tessera.operators.learners import FAMILIES, LinearModels, Setting, default_setting
-from tessera.workspace import work_root
+from tessera.plans import training
+from tessera.plans.archive_messages import message_lines
+from tessera.sources import messages as wire
+from tessera.sources.model_store import ModelStore
+from tessera.sources.tables import read_table
+from tessera.streaming import archiving, jobs
+from tessera.workspace import table_path, work_root
 
 
 def folder(spark, name: str) -> str:
@@ -96,3 +103,63 @@ def test_cross_validated_accuracy_equals_plain_fits(spark):
         assert got[family, candidate] == pytest.approx(np.mean(shares))
     best = {r["family"]: r["candidate_id"] for r in tuning.best_per_family(spark.createDataFrame(scores)).collect()}
     assert best == {"perceptron": 0, "sgd": max((4, 9), key=lambda c: (got["sgd", c], -c))}
+
+
+def test_messages_sent_again_are_archived_once(spark, sf0001):
+    """Five messages; one is sent three times, its earliest arrival in the last file, and one is made up to be broken."""
+    archive = read_table(spark, sf0001, "labelled_images")
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("msg_id"))
+    lines = message_lines(archive, train_records=2, score_records=2).withColumns({"sent_at": at, "received_at": at})
+    kept = lines.orderBy("msg_id").limit(5).collect()
+    schema = lines.schema
+    again = [spark.createDataFrame([kept[1]], schema).withColumns({"msg_id": F.lit(i).cast("long"), "received_at": F.timestamp_seconds(F.lit(s))}) for i, s in ((100, 1_800_000_000), (101, 1_600_000_000))]
+    broken = spark.createDataFrame([kept[0]], schema).withColumns({"value": F.lit("{"), "msg_id": F.lit(102).cast("long")})
+    path = folder(spark, "sent")
+    for part in (spark.createDataFrame(kept[:3], schema), again[0], spark.createDataFrame(kept[3:], schema), broken, again[1]):
+        part.coalesce(1).write.mode("append").parquet(path)
+
+    results = []
+    for files in (1, 100):
+        out = folder(spark, "archived")
+        for _ in range(2):
+            source = jobs.folder_source(spark, path, max_files_per_trigger=files)
+            archiving.run_landing_of_records(source, f"{out}/landed", f"{out}/checkpoint")
+        added = archiving.enlarge_archive(archive, f"{out}/landed", f"{out}/tables")
+        results.append(sorted(added.collect()))
+        rejects = spark.read.parquet(f"{out}/landed/rejects").select("msg_id", "reason").collect()
+        assert [tuple(r) for r in rejects] == [(102, "bad_json")]
+        enlarged = spark.read.parquet(table_path(f"{out}/tables", "labelled_images"))
+        assert enlarged.exceptAll(archive).exceptAll(added.drop("msg_id", "pos")).count() == 0
+        assert enlarged.count() == archive.count() + len(results[-1])
+    assert results[0] == results[1]
+
+    rows = results[0]
+    sent = spark.createDataFrame([r for r in kept if r["msg_id"] != kept[1]["msg_id"]], schema).unionByName(again[1])
+    expected = wire.split_label(wire.valid_records(wire.decode_items(sent))).collect()
+    assert {(r["msg_id"], r["pos"]): (r["pixels"], r["label"]) for r in rows} == {(r["msg_id"], r["pos"]): (r["pixels"], r["label"]) for r in expected}
+    assert len({r["image_id"] for r in rows}) == len(rows) == len(expected)
+    assert min(r["image_id"] for r in rows) > archive.agg(F.max("image_id")).first()[0]
+    assert {r["split"] for r in rows if r["msg_id"] != 101} <= {"train", "test"}
+
+
+def test_messages_sent_a_microsecond_apart_both_count(spark, sf0001):
+    archive = read_table(spark, sf0001, "labelled_images")
+    line = message_lines(archive, train_records=1, score_records=1).limit(1)
+    at = F.timestamp_micros(F.lit(1_700_000_000_000_000) + F.col("msg_id"))
+    two = line.drop("msg_id").crossJoin(spark.range(2).withColumnRenamed("id", "msg_id")).withColumn("sent_at", at)
+    path, out = folder(spark, "sent"), folder(spark, "archived")
+    two.select(line.columns).write.parquet(path)
+    archiving.run_landing_of_records(jobs.folder_source(spark, path), f"{out}/landed", f"{out}/checkpoint")
+    assert archiving.enlarge_archive(archive, f"{out}/landed", f"{out}/tables").count() == 2
+
+
+def test_both_fits_are_measured_on_all_test_images(spark, sf001):
+    settings, stored = training.stored_settings(ModelStore(spark, sf001))
+    twice = stored.withColumn("version", F.lit(0)).unionByName(stored.withColumn("version", F.lit(1)))
+    measured = training.test_accuracy(spark, sf001, twice).collect()
+    assert sorted((r["model"], r["version"]) for r in measured) == [(m, v) for m in sorted(settings) for v in (0, 1)]
+    assert len({(r["model"], r["accuracy"]) for r in measured}) == len(settings)
+
+    rows = training.train_on_clean_labels(spark, sf001).collect()
+    assert {r["model"] for r in rows} == set(settings) and len({(r["n_train_rows"], r["n_left_out"]) for r in rows}) == 1
+    assert all(r["accuracy_all"] > 0.6 and r["accuracy_clean"] > 0.6 for r in rows)

@@ -5,7 +5,8 @@ addresses, dates, access keys and hexadecimal secrets are replaced by others of
 permutes all values of a format, so that equal values get equal pseudonyms in every
 document and different values stay different.  Card and account numbers keep valid check digits,
 network addresses their range, and dates stay dates.  A phone number's digits change
-alike with and without its country code.  Numbers that only look like one of
+alike with and without its country code.  A date written month first may get the same
+pseudonym as one written day first, as nothing tells such dates apart.  Numbers that only look like one of
 these (a wrong check digit, a 13th month) aren't touched.  It is all column expressions.
 """
 
@@ -24,8 +25,12 @@ NATIONAL = (
 )
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 NETWORK = r"\d{1,3}(?:\.\d{1,3}){3}"
+#: Addresses of eight groups, or with groups left out after a first one of four digits.
+NETWORK_6 = r"(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}|[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{1,4}){0,5}:(?::[0-9A-Fa-f]{1,4}){1,6})"
 DATE = r"\d{4}-\d{2}-\d{2}"
-DAY_FIRST = r"\d{2}[/.]\d{2}[/.]\d{4}"
+NUMERIC = r"\d{2}[/.]\d{2}[/.]\d{4}"
+#: Dates with a second number that can't be a month are read as month, day, year; others as day, month, year.
+MONTH_FIRST = r"\d{2}/(?:1[3-9]|[23]\d)/\d{4}"
 SECRET = r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})"
 ACCESS_KEY = "(?:AKIA|ASIA)[0-9A-Z]{16}"
 #: Bank accounts: in one piece, or in groups of four, where only the first may hold letters.
@@ -33,7 +38,7 @@ ACCOUNT = r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,
 MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 WORDED = rf"\d{{1,2}} (?:{MONTHS}) \d{{4}}"
 MAIL = r"[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-_NUMBERS = "|".join([ACCESS_KEY, ACCOUNT, WORDED, DATE, DAY_FIRST, SOCIAL, NETWORK, SECRET, NATIONAL, CARD])
+_NUMBERS = "|".join([ACCESS_KEY, ACCOUNT, NETWORK_6, WORDED, DATE, NUMERIC, SOCIAL, NETWORK, SECRET, NATIONAL, CARD])
 #: A date may be followed by a time, as in 2020-01-31T10:00.
 FOUND = (
     rf"(?<![\p{{L}}\p{{N}}._%+-]){MAIL}"
@@ -178,11 +183,12 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(ACCESS_KEY), F.concat(F.substring(found, 1, 4), _letters(key, F.substr(found, F.lit(5)))))
         .when(whole(WORDED), _date(key, found, "d MMMM yyyy"))
         .when(whole(DATE), _date(key, found, "yyyy-MM-dd"))
+        .when(whole(MONTH_FIRST), _date(key, found, "MM/dd/yyyy"))
         .when(whole(r"\d{2}/\d{2}/\d{4}"), _date(key, found, "dd/MM/yyyy"))
         .when(whole(r"\d{2}\.\d{2}\.\d{4}"), _date(key, found, "dd.MM.yyyy"))
         .when(whole(SOCIAL), _bound(_letters(key, digits), lambda d: _refilled(found, d)))
         .when(whole(NETWORK), _address(key, found))
-        .when(whole(SECRET), _letters(key, found, letters=6))
+        .when(whole(f"(?:{SECRET}|{NETWORK_6})"), _letters(key, found, letters=6))
         .when(whole(NATIONAL), F.concat(country, subscriber))
         .when(whole(ACCOUNT), _account(key, found))
         .otherwise(_card(key, found))

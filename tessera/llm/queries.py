@@ -8,6 +8,7 @@ looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +71,12 @@ def documents_without_repeated_runs(spark: SparkSession, tables: str) -> DataFra
 
 
 def pseudonymous_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document with personal data replaced, under the key in ``spark.tessera.pseudonym.key``."""
-    key = spark.conf.get("spark.tessera.pseudonym.key", "unset")
+    """Every document with personal data replaced, under the key in ``spark.tessera.pseudonym.key``.
+
+    Without that setting the key is a random one that is never stored: nobody can undo the
+    result, and its pseudonyms are linked with each other but not with those of another run.
+    """
+    key = spark.conf.get("spark.tessera.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymised(_table(spark, tables, "documents"), key).select("doc_id", "text", "n_replaced")
 
 

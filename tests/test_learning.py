@@ -84,6 +84,33 @@ def test_vectorized_pass_equals_plain_loop(setting):
     assert np.allclose(lm.b[:4], b, rtol=1e-9, atol=1e-9)
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+@pytest.mark.parametrize("alpha, eta0", [(0.9, 1.0), (1.0, 1.0), (0.001, 0.01)])
+def test_weights_that_shrink_fast_stay_exact(alpha, eta0, copies):
+    setting = Setting("sgd", alpha=alpha, eta0=eta0, loss="hinge", learning_rate="constant")
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(size=(150, 6)), rng.integers(0, 3, size=150)
+    lm = LinearModels([setting] * copies, 3, 6)
+    lm.partial_fit(x, y)
+    w, b = _plain_pass(setting, x, y, 3)
+    assert np.allclose(lm.weights()[-3:], w, rtol=1e-9, atol=1e-12)
+    assert np.allclose(lm.b[-3:], b, rtol=1e-9, atol=1e-12)
+
+
+def test_a_pass_scores_whole_blocks_of_rows(monkeypatch):
+    sizes = []
+    block = LinearModels._block
+
+    def counted(self, x, labels, inner):
+        sizes.append(len(x))
+        return block(self, x, labels, inner)
+
+    monkeypatch.setattr(LinearModels, "_block", counted)
+    rng = np.random.default_rng(4)
+    LinearModels([Setting("perceptron", eta0=1.0)], 3, 5).partial_fit(rng.normal(size=(150, 5)), rng.integers(0, 3, size=150))
+    assert sizes == [64, 64, 22]
+
+
 def test_fit_stops_and_learns_separable_classes():
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(3, 8)) * 5

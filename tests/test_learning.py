@@ -111,6 +111,40 @@ def test_a_pass_scores_whole_blocks_of_rows(monkeypatch):
     assert sizes == [64, 64, 22]
 
 
+def test_classes_fitted_apart_learn_the_same():
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(200, 6)), rng.integers(0, 4, size=200)
+    settings = [
+        Setting("perceptron", eta0=0.5),
+        Setting("sgd", alpha=0.01, loss="squared_hinge", learning_rate="optimal"),
+        Setting("passive_aggressive", c=0.01, loss="squared_hinge"),
+    ]
+    whole = LinearModels(settings, 4, 6)
+    epochs = whole.fit(x, y, max_epochs=40)
+    for first in (0, 1):
+        members = np.arange(first, 12, 2)
+        part = LinearModels(settings, 4, 6).subset(members)
+        assert part.fit(x, y, max_epochs=40).tolist() == epochs[members].tolist()
+        assert np.allclose(part.weights(), whole.weights()[members], rtol=1e-6)
+
+
+def test_rows_of_a_block_are_not_taken_one_by_one(monkeypatch):
+    rounds = []
+    settle = LinearModels._settle
+
+    def counted(self, base, inner, scale, y, steps):
+        calls = []
+        found = settle(self, base, inner, scale, y, lambda z, k: calls.append(len(z)) or steps(z, k))
+        rounds.append(len(calls))
+        return found
+
+    monkeypatch.setattr(LinearModels, "_settle", counted)
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(640, 50)), rng.integers(0, 3, size=640)
+    LinearModels([Setting("sgd", alpha=0.01, eta0=0.001, loss="hinge", learning_rate="constant")], 3, 50).partial_fit(x, y)
+    assert len(rounds) == 10 and max(rounds) < 20
+
+
 def test_fit_stops_and_learns_separable_classes():
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(3, 8)) * 5

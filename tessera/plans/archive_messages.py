@@ -14,6 +14,8 @@ from tessera.workspace import new_run_dir
 
 #: Records in a full message of each channel.
 TRAIN_RECORDS, SCORE_RECORDS = 500, 1000
+#: Images whose places are sent to every task at most (some 100 MB), so that only finished records are shuffled.
+MOST_SENT = 2_000_000
 
 
 def message_lines(archive: DataFrame, train_records: int = TRAIN_RECORDS, score_records: int = SCORE_RECORDS) -> DataFrame:
@@ -32,6 +34,8 @@ def message_lines(archive: DataFrame, train_records: int = TRAIN_RECORDS, score_
 
     names = F.array(*[F.lit(f"px{k}") for k in range(IMAGE_WIDTH)], F.lit("label"))
     record = F.to_json(F.map_from_arrays(names, F.concat("pixels", F.array(F.col("label").cast("double")))))
+    if places.count() <= MOST_SENT:
+        places = F.broadcast(places)
     placed = rows.select("image_id", "channel", record.alias("record")).join(places, ["image_id", "channel"])
     in_order = F.array_sort(F.collect_set(F.struct("pos", "record")))
     lines = placed.groupBy("channel", "batch_no").agg(in_order.alias("records"))

@@ -142,6 +142,21 @@ def test_archived_images_survive_the_wire(spark, odd):
     assert not got
 
 
+def test_records_are_shuffled_only_into_their_messages(spark, monkeypatch):
+    rows = [(k, "train" if k % 3 else "test", k % 10, [float(k)] * IMAGE_WIDTH) for k in (*range(20), 4, 9)]
+    archive = spark.createDataFrame(rows, "image_id long, split string, label int, pixels array<double>")
+
+    def lines():
+        found = archive_messages.message_lines(archive, train_records=4, score_records=3)
+        return found._jdf.queryExecution().optimizedPlan().toString(), sorted(found.select("msg_id", "value").collect())
+
+    plan, sent = lines()
+    monkeypatch.setattr(archive_messages, "MOST_SENT", 0)
+    joined_plan, joined = lines()
+    assert "strategy=broadcast" in plan and len(sent) == 7
+    assert joined == sent and plan.count("strategy=broadcast") == joined_plan.count("strategy=broadcast") + 1
+
+
 def test_cluster_agreement_equals_counting_pairs(spark):
     rng = np.random.default_rng(4)
     rows = [(v, int(c), 1.5, int(c if rng.random() < 0.6 else rng.integers(3))) for v in (1, 2) for c in rng.integers(0, 3, 40)]

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.vectorized import distances_to
+from tessera.functions.vectorized import nearest_to
 from tessera.operators.copies import without_copies
 from tessera.session import ship_package
 
@@ -60,10 +60,11 @@ def _stretch_maps(shared, order: str, vector: str):
         for batch in batches:
             for piece, rows in batch.groupby("piece", sort=False):
                 x, ids = np.vstack(rows[vector].to_numpy()), rows[order].to_numpy()
-                away = distances_to(x, centroids)
+                products = x @ centroids.T
                 found = []
                 for model in models:
-                    nearest = np.argmin(away[:, model.begin : model.end], axis=1) + model.begin
+                    among = slice(model.begin, model.end)
+                    nearest = nearest_to(x, centroids[among], products[:, among]) + model.begin
                     nearest[ids <= model.last_seed] = -1
                     for cluster in np.unique(nearest[nearest >= 0]):
                         own = x[nearest == cluster]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.vectorized import distances_to, nearest_to
 from tessera.operators import kmeans, linear, metrics, tuning
 from tessera.operators.learners import LinearModels, Setting
 from tessera.operators.rank import rank_within
@@ -181,6 +182,14 @@ def _exact(vectors, k, alpha):
     return cents, counts
 
 
+def test_nearest_by_products_equals_measured_distances():
+    rng = np.random.default_rng(12)
+    c = rng.integers(0, 3, size=(12, 5)).astype(float)
+    c[7] = c[2]
+    x = np.concatenate([rng.integers(0, 3, size=(400, 5)), c, 1e8 + rng.random((50, 5))]).astype(float)
+    assert nearest_to(x, c, x @ c.T).tolist() == np.argmin(distances_to(x, c), axis=1).tolist()
+
+
 def test_recurrence_golden_case(spark):
     rows = _rows(spark, [[0, 0], [10, 0], [5, 0], [5.2, 0]])
     out = kmeans.recurrence(spark, rows.select("image_id", "pixels"), new_run_dir(spark, "t"), k=2)

@@ -2,8 +2,9 @@
 
 Equal vectors are taken once.  Every tree splits its nodes by random directions, and
 vectors close to a split go to both sides, so that neighbours are rarely parted by all
-trees.  A node that is too large to compare in one task is split again, up to 64 ways a
-round, at medians of a sample of it, and pairs within a leaf are compared exactly.
+trees.  A node that is too large to compare in one task is split again, up to 256 ways a
+round, at medians of a sample of it, and pairs within a leaf are compared exactly.  Vectors
+travel in packs, one for each node that a batch of them reaches, and not row by row.
 
 Splits that run through a dense group part many of its pairs, but hardly a member from all
 others.  So the leaves only say which vectors belong together, and the links of a group are
@@ -27,23 +28,27 @@ from tessera.llm.storage import Steps
 from tessera.session import ship_package
 
 #: Vectors that a leaf holds at most.
-LEAF = 2000
+LEAF = 8000
 #: Share of a node's vectors that go to both sides of a split.
 SPILL = 0.1
-#: Levels that one round adds at most, and vectors of a node that place its splits.
-LEVELS = 6
-SAMPLE = 4096
+#: Levels that one round adds at most, and sampled vectors that place each of its last splits.
+LEVELS = 8
+SAMPLE = 128
+#: Trees whose leaves are held on disk at a time, and more as long as these hold fewer than ``COPIES`` vectors.
+GROVE = 4
+COPIES = 500_000
 #: Blocks that a group is cut into: one per ``SMALL`` members, up to ``SPREAD``, and more only to hold none above ``BLOCK``.
 SMALL = 250
 SPREAD = 8
 BLOCK = 5000
-#: Cosines that a task holds at a time.
+#: Cosines that a task holds at a time, and rows of a leaf that are looked through at a time.
 CELLS = 4_000_000
+ROWS = 256
 #: How often a split keeps a pair at the threshold together, and the share of such pairs to miss at most.
 TOGETHER = 0.9
 MISS = 0.005
 
-_ROWS = "tree int, node long, id long, vector binary"
+_PACKS = "tree int, node long, n int, ids binary, vectors binary"
 
 
 def trees_for(n: int) -> int:
@@ -60,10 +65,39 @@ def _direction(tree: int, node: int, size: int) -> np.ndarray:
     return np.random.default_rng([tree, node]).standard_normal(size)
 
 
+def _pack(tree: int, node: int, ids: np.ndarray, vectors: np.ndarray) -> tuple:
+    return tree, node, len(ids), ids.tobytes(), vectors.tobytes()
+
+
+def _unpacked(packs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors of packs whose vectors have one length."""
+    ids = np.frombuffer(b"".join(packs["ids"]), np.int64)
+    return ids, np.frombuffer(b"".join(packs["vectors"]), np.float64).reshape(len(ids), -1)
+
+
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of ``id`` and ``vector`` as packs at the root; the length of its vectors stands for the tree."""
+    for batch in batches:
+        found = [_pack(size, 1, rows["id"].to_numpy(), _matrix(rows["vector"])) for size, rows in batch.groupby(batch["vector"].map(len))]
+        yield pd.DataFrame(found, columns=["tree", "node", "n", "ids", "vectors"])
+
+
+def _drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A random ``share`` of the vectors of each pack."""
+    for batch in batches:
+        found = []
+        for pack in batch.itertuples():
+            ids, vectors = _unpacked(batch.loc[[pack.Index]])
+            chosen = np.random.default_rng([pack.tree, pack.node, ids[0]]).random(len(ids)) < pack.share
+            if chosen.any():
+                found.append((*_pack(pack.tree, pack.node, ids[chosen], vectors[chosen]), pack.levels))
+        yield pd.DataFrame(found, columns=["tree", "node", "n", "ids", "vectors", "levels"])
+
+
 def _splits(key: tuple[int, int, int], sample: pd.DataFrame) -> pd.DataFrame:
     """Where a node's subtree splits: the band around the median of each inner node."""
     tree, root, levels = map(int, key)
-    inside = {root: _matrix(sample["vector"])}
+    inside = {root: _unpacked(sample)[1]}
     low, high = [], []
     for _ in range(levels):
         below = {}
@@ -81,23 +115,37 @@ def _splits(key: tuple[int, int, int], sample: pd.DataFrame) -> pd.DataFrame:
 
 
 def _route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Send each vector down its node's subtree, to both sides within a band."""
+    """Send the vectors of each pack down its node's subtree, to both sides within a band."""
     for batch in batches:
-        for (tree, root), rows in batch.groupby(["tree", "node"]):
-            vectors = _matrix(rows["vector"])
-            low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-            inside = {int(root): np.arange(len(rows))}
+        for pack in batch.itertuples():
+            ids, vectors = _unpacked(batch.loc[[pack.Index]])
+            inside = {pack.node: np.arange(len(ids))}
             k = 0
-            while k < len(low):
+            while k < len(pack.low):
                 below = {}
                 for node, members in inside.items():
-                    reach = vectors[members] @ _direction(int(tree), node, vectors.shape[1])
-                    below[2 * node], below[2 * node + 1] = members[reach <= high[k]], members[reach >= low[k]]
+                    reach = vectors[members] @ _direction(pack.tree, node, vectors.shape[1])
+                    below[2 * node], below[2 * node + 1] = members[reach <= pack.high[k]], members[reach >= pack.low[k]]
                     k += 1
                 inside = below
-            for node, members in inside.items():
-                if len(members):
-                    yield rows.iloc[members][["tree", "node", "id", "vector"]].assign(node=node)
+            found = [_pack(pack.tree, node, ids[members], vectors[members]) for node, members in inside.items() if len(members)]
+            yield pd.DataFrame(found, columns=["tree", "node", "n", "ids", "vectors"])
+
+
+def _accompanied(vectors: np.ndarray, least: float) -> np.ndarray:
+    """Which vectors may have another one near them, as far as single precision tells."""
+    short = vectors.astype(np.float32)
+    # More than rounding can take from a cosine.
+    least -= 2 * (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    found = np.zeros(len(vectors), bool)
+    for k in range(0, len(vectors), ROWS):
+        cosines = short[k : k + ROWS] @ short[k:].T
+        np.fill_diagonal(cosines, -2)
+        if cosines.max() >= least:
+            near = cosines >= least
+            found[k : k + ROWS] |= near.any(axis=1)
+            found[k:] |= near.any(axis=0)
+    return found
 
 
 def _spanning(near: np.ndarray) -> np.ndarray:
@@ -117,10 +165,15 @@ def _spanning(near: np.ndarray) -> np.ndarray:
 
 
 def _connecting(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def connect(rows: pd.DataFrame) -> pd.DataFrame:
+    def connect(packs: pd.DataFrame) -> pd.DataFrame:
         """Links that suffice to connect the groups within a leaf."""
-        vectors, ids = _matrix(rows["vector"]), rows["id"].to_numpy()
-        return pd.DataFrame(ids[_spanning(vectors @ vectors.T >= least)], columns=["a", "b"])
+        ids, vectors = _unpacked(packs)
+        some = _accompanied(vectors, least)
+        ids, vectors = ids[some], vectors[some]
+        near = np.zeros((len(ids), len(ids)), bool)
+        for k in range(0, len(ids), ROWS):
+            near[k : k + ROWS] = vectors[k : k + ROWS] @ vectors.T >= least
+        return pd.DataFrame(ids[_spanning(near)], columns=["a", "b"])
 
     return connect
 
@@ -170,11 +223,18 @@ def _units(vectors: DataFrame) -> DataFrame:
 
     def unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for values in batch["embedding"]:
-                x = np.array([] if values is None else values, np.float64)
-                length = np.linalg.norm(x / m) * m if len(x) and np.isfinite(m := np.abs(x).max()) and m > 0 else 0.0
-                found.append((x / length).tobytes() if length > 0 else None)
+            values = batch["embedding"]
+            found = np.full(len(batch), None, object)
+            sizes = np.array([0 if v is None else len(v) for v in values])
+            for size in np.unique(sizes[sizes > 0]):
+                own = np.flatnonzero(sizes == size)
+                x = np.stack(values.iloc[own].to_list()).astype(np.float64, copy=False)
+                most = np.abs(x).max(axis=1)
+                usable = np.isfinite(most) & (most > 0)
+                own, x, most = own[usable], x[usable], most[usable, None]
+                # Scaled first, as squares of very large or small values are not finite or vanish.
+                x = x / (np.sqrt(np.square(x / most).sum(axis=1, keepdims=True)) * most)
+                found[own] = [v.tobytes() for v in x]
             content = [None if v is None else xxhash.xxh3_128_digest(v) for v in found]
             yield pd.DataFrame({"vec_id": batch["vec_id"], "content": content, "vector": found})
 
@@ -182,22 +242,34 @@ def _units(vectors: DataFrame) -> DataFrame:
     return rows.mapInPandas(unit, "vec_id long, content binary, vector binary")
 
 
-def _leaves(steps: Steps, vectors: DataFrame, trees: int) -> list[DataFrame]:
-    """Every vector in at least one leaf of each tree, no leaf above ``LEAF``; vectors of each length have trees of their own."""
-    numbers = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda k: k + trees * F.length("vector"))
-    rows = vectors.select(F.explode(numbers).alias("tree"), F.lit(1).cast("long").alias("node"), "id", "vector")
-    leaves = []
+def _leaf_links(steps: Steps, vectors: DataFrame, grove: range, trees: int, least: float) -> list[DataFrame]:
+    """Links that connect the groups within the leaves of some of the ``trees``.
+
+    Every vector is in at least one leaf of each tree, and no leaf is above ``LEAF``.  Vectors of
+    each length have trees of their own.
+    """
+    packs = vectors.withColumn("tree", F.explode(F.array(*[F.lit(k) + trees * F.col("tree") for k in grove])))
+    links, written = [], []
     while True:
-        counts = steps.keep(rows.groupBy("tree", "node").count())
-        large = counts.where(F.col("count") > LEAF)
-        leaves.append(rows.join(counts.where(F.col("count") <= LEAF).drop("count"), ["tree", "node"]))
+        counts = steps.keep(packs.groupBy("tree", "node").agg(F.sum("n").alias("count")))
+        small, large = counts.where(F.col("count") <= LEAF), counts.where(F.col("count") > LEAF)
+        if not small.isEmpty():
+            leaves = packs.join(small.drop("count"), ["tree", "node"]).groupBy("tree", "node")
+            links.append(steps.keep(leaves.applyInPandas(_connecting(least), "a long, b long")))
         if large.isEmpty():
-            return leaves
-        rows = rows.join(large, ["tree", "node"])
-        drawn = F.pmod(F.xxhash64("id", "tree", "node"), F.lit(1 << 30)) < F.lit(SAMPLE * (1 << 30)) / F.col("count")
-        levels = F.least(F.lit(LEVELS), F.ceil(F.log2(F.col("count") / LEAF) * (1 + SPILL)).cast("int"))
-        splits = rows.where(drawn).groupBy("tree", "node", levels.alias("levels")).applyInPandas(_splits, "tree int, node long, low array<double>, high array<double>")
-        rows = steps.keep(rows.drop("count").join(steps.keep(splits), ["tree", "node"]).mapInPandas(_route, _ROWS))
+            break
+        # Each level leaves (1 + SPILL) / 2 of a node on either side, and sampled medians are a little off.
+        needed = F.log2(1.15 * F.col("count") / LEAF) / math.log2(2 / (1 + SPILL))
+        levels = F.least(F.lit(LEVELS), F.ceil(needed).cast("int"))
+        share = SAMPLE * F.pow(F.lit(2.0), F.col("levels") - 1) / F.col("count")
+        large = packs.join(large.withColumn("levels", levels).withColumn("share", share).drop("count"), ["tree", "node"])
+        drawn = large.mapInPandas(_drawn, f"{_PACKS}, levels int")
+        splits = steps.keep(drawn.groupBy("tree", "node", "levels").applyInPandas(_splits, "tree int, node long, low array<double>, high array<double>"))
+        packs = steps.keep(packs.join(splits, ["tree", "node"]).mapInPandas(_route, _PACKS))
+        written.append(packs)
+    for packs in written:
+        steps.drop(packs)
+    return links
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -223,8 +295,13 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    leaves = _leaves(steps, distinct, trees_for(distinct.count()))
-    found = [leaf.groupBy("tree", "node").applyInPandas(_connecting(least), "a long, b long") for leaf in leaves]
+    packs = steps.keep(distinct.select("id", "vector").mapInPandas(_packed, _PACKS))
+    n = distinct.count()
+    trees = trees_for(n)
+    together = max(GROVE, COPIES // max(1, n))
+    groves = [range(k, min(k + together, trees)) for k in range(0, trees, together)]
+    found = [links for grove in groves for links in _leaf_links(steps, packs, grove, trees, least)]
+    found.append(spark.createDataFrame([], "a long, b long"))
     labels = steps.keep(connected(steps, reduce(DataFrame.unionByName, found)))
     near = steps.keep(_near_rows(steps, distinct, labels, least))
     known = distinct.select("content", "id", "least_id", "copies").join(near, "id", "left").join(labels, "id", "left")
